@@ -1,0 +1,128 @@
+"""DuckDB statements that state what the core operators return.
+
+They run over views named like the tables (``vital_samples``, ``recordings``,
+``protocol_schedule``, ``gaze_frames``) and use whole-recording windows, the
+plain definition, so they check the block-wise Spark plans.  Each statement
+is assembled from the common steps below and ends in one ``SELECT``.
+"""
+
+from __future__ import annotations
+
+WINDOWS = (5, 10, 30, 60)
+
+# valid samples (V) with their position, fences, flags and kept samples (K)
+VALID_STEPS = """
+dedup AS (SELECT DISTINCT ON (sample_id) * FROM vital_samples),
+v AS (
+  SELECT recording_id, sample_id, ts, spo2, pulse_rate,
+         CAST(row_number() OVER (PARTITION BY recording_id ORDER BY ts, sample_id) AS INTEGER)
+           AS position
+  FROM dedup
+  WHERE ts IS NOT NULL AND isfinite(spo2) AND isfinite(pulse_rate)),
+fq AS (
+  SELECT recording_id, 'spo2' AS signal, quantile_cont(spo2, 0.25) AS q1,
+         quantile_cont(spo2, 0.75) AS q3 FROM v GROUP BY recording_id
+  UNION ALL
+  SELECT recording_id, 'pulse_rate', quantile_cont(pulse_rate, 0.25),
+         quantile_cont(pulse_rate, 0.75) FROM v GROUP BY recording_id),
+fences AS (
+  SELECT recording_id, signal, q1, q3, q3 - q1 AS iqr,
+         q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM fq),
+flags AS (
+  SELECT v.*,
+         (v.spo2 < s.lower OR v.spo2 > s.upper) AS spo2_outlier,
+         (v.pulse_rate < p.lower OR v.pulse_rate > p.upper) AS pulse_outlier
+  FROM v
+  JOIN fences s ON s.recording_id = v.recording_id AND s.signal = 'spo2'
+  JOIN fences p ON p.recording_id = v.recording_id AND p.signal = 'pulse_rate'),
+kept AS (
+  SELECT recording_id, sample_id, ts, spo2, pulse_rate,
+         CAST(row_number() OVER (PARTITION BY recording_id ORDER BY ts, sample_id) AS INTEGER)
+           AS rn
+  FROM flags WHERE NOT (spo2_outlier OR pulse_outlier))
+"""
+
+
+def _rolling() -> str:
+    parts = []
+    for w in WINDOWS:
+        frame = f"(PARTITION BY recording_id ORDER BY rn ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)"
+        parts.append(f"CASE WHEN rn >= {w} THEN avg(pulse_rate) OVER {frame} END AS pm{w}")
+        parts.append(
+            f"CASE WHEN rn >= {w} THEN stddev_samp(pulse_rate) OVER {frame} ELSE 0 END"
+            f" AS pulse_rate_std_{w}"
+        )
+        parts.append(f"CASE WHEN rn >= {w} THEN avg(spo2) OVER {frame} END AS sm{w}")
+        parts.append(f"CASE WHEN rn >= {w} THEN min(spo2) OVER {frame} END AS sn{w}")
+    return ",\n    ".join(parts)
+
+
+def _backfill() -> str:
+    parts = []
+    for w in WINDOWS:
+        for raw, name in (
+            (f"pm{w}", f"pulse_rate_mean_{w}"),
+            (f"sm{w}", f"spo2_mean_{w}"),
+            (f"sn{w}", f"spo2_min_{w}"),
+        ):
+            parts.append(
+                f"CASE WHEN rn >= {w} THEN {raw} ELSE max(CASE WHEN rn = {w} THEN {raw} END)"
+                f" OVER (PARTITION BY recording_id) END AS {name}"
+            )
+    return ",\n    ".join(parts)
+
+
+# every feature of kept samples, recording-wide values, levels and segments
+FEATURE_STEPS = (
+    VALID_STEPS
+    + f""",
+w1 AS (
+  SELECT *,
+    CASE WHEN rn >= 10 THEN stddev_samp(pulse_rate) OVER (PARTITION BY recording_id ORDER BY rn
+         ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) ELSE 0 END AS hrv,
+    COALESCE(spo2 - lag(spo2) OVER (PARTITION BY recording_id ORDER BY rn), 0) AS spo2_change,
+    pulse_rate - lag(pulse_rate) OVER (PARTITION BY recording_id ORDER BY rn) AS pulse_diff,
+    spo2 < 95 AS low_spo2,
+    CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute,
+    CAST(second(ts) AS INTEGER) AS second,
+    {_rolling()}
+  FROM kept),
+w2 AS (
+  SELECT *,
+    COALESCE(spo2_change - lag(spo2_change) OVER (PARTITION BY recording_id ORDER BY rn), 0)
+      AS spo2_accel,
+    COALESCE(low_spo2 <> lag(low_spo2) OVER (PARTITION BY recording_id ORDER BY rn), TRUE)
+      AS low_change,
+    {_backfill()}
+  FROM w1),
+w3 AS (
+  SELECT *,
+    hour * 3600 + minute * 60 + second AS time_of_day,
+    hrv / NULLIF(pulse_rate, 0) AS hrv_normalized,
+    0.5 * (pulse_rate / NULLIF(pulse_rate_mean_60, 0)) + 0.3 * (hrv / NULLIF(pulse_rate, 0))
+      + 0.2 * abs(spo2_change) AS cognitive_load_index,
+    CAST(sum(CAST(low_change AS INTEGER)) OVER (PARTITION BY recording_id ORDER BY rn
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS segment
+  FROM w2),
+feat AS (
+  SELECT *,
+    abs(pulse_rate - avg(pulse_rate) OVER r) / NULLIF(stddev_pop(pulse_rate) OVER r, 0)
+      AS pulse_zscore,
+    abs(spo2 - avg(spo2) OVER r) / NULLIF(stddev_pop(spo2) OVER r, 0) AS spo2_zscore,
+    abs(cognitive_load_index - avg(cognitive_load_index) OVER r)
+      / NULLIF(stddev_pop(cognitive_load_index) OVER r, 0) AS cognitive_load_zscore
+  FROM w3 WINDOW r AS (PARTITION BY recording_id)),
+levels AS (
+  SELECT *,
+    CASE WHEN cognitive_load_zscore > 2.5 THEN 'Critical'
+         WHEN cognitive_load_zscore > 2 THEN 'High'
+         WHEN cognitive_load_zscore > 1.5 THEN 'Elevated'
+         ELSE 'Normal' END AS workload_level
+  FROM feat)
+"""
+)
+
+
+def statement(steps: str, select: str) -> str:
+    """``WITH <steps> <select>`` as one statement."""
+    return "WITH " + steps.strip() + "\n" + select.strip()
