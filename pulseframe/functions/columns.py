@@ -36,3 +36,12 @@ def site_key(site: Column | str) -> Column:
     """Site name with surrounding white space removed and letters lower-cased."""
     site = F.col(site) if isinstance(site, str) else site
     return F.lower(F.regexp_replace(site, r"(?U)^\s+|\s+$", ""))
+
+
+def truncate(ts: Column | str, width: str) -> Column:
+    """Start of the tumbling ``width`` (e.g. ``'1 hour'``) holding a zone-less time.
+
+    ``date_trunc`` would return a zoned timestamp; a tumbling window keeps
+    the zone-less type and the wall-clock boundaries.
+    """
+    return F.window(ts, width).getField("start")

@@ -111,3 +111,52 @@ def spread_to_blocks(
     pairs = df.select(*part).distinct()
     spread = pairs.join(per_key, keys)
     return df.join(spread, part)
+
+
+def previous_row(
+    df: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prev_<c>`` for each column: its value on the row before in ``order``.
+
+    Inside a block this is ``lag``; the first row of a block takes the last
+    row of the nearest earlier non-empty block, found in the block table.
+    The first row of all gets nulls.
+    """
+    keys = list(keys)
+    part = [*keys, block]
+    w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])
+    order_struct = F.struct(*[F.col(c) for c in order])
+    last = df.groupBy(*part).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), order_struct).alias("_pr_last")
+    )
+    carry = last.select(
+        *part,
+        F.lag("_pr_last").over(Window.partitionBy(*keys).orderBy(block)).alias("_pr_carry"),
+    )
+    lagged = df.withColumns(
+        {f"{prefix}{c}": F.lag(c).over(w) for c in columns}
+        | {"_pr_first": F.row_number().over(w) == 1}
+    )
+    out = lagged.join(carry, part)
+    return out.withColumns(
+        {
+            f"{prefix}{c}": F.when(F.col("_pr_first"), F.col("_pr_carry").getField(c)).otherwise(
+                F.col(f"{prefix}{c}")
+            )
+            for c in columns
+        }
+    ).drop("_pr_first", "_pr_carry")
+
+
+def interval_buckets(start: Column, end: Column, width_s: int) -> Column:
+    """Array of the time buckets an interval ``[start, end]`` touches."""
+    from pulseframe.functions.columns import epoch_seconds
+
+    lo = F.floor(epoch_seconds(start) / F.lit(width_s)).cast("long")
+    hi = F.floor(epoch_seconds(end) / F.lit(width_s)).cast("long")
+    return F.sequence(lo, hi)

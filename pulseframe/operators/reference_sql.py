@@ -123,6 +123,368 @@ levels AS (
 )
 
 
-def statement(steps: str, select: str) -> str:
-    """``WITH <steps> <select>`` as one statement."""
-    return "WITH " + steps.strip() + "\n" + select.strip()
+def statement(steps: str, select: str, more: str = "") -> str:
+    """``WITH <steps>, <more> <select>`` as one statement."""
+    body = steps.strip()
+    if more.strip():
+        body += ",\n" + more.strip()
+    return "WITH " + body + "\n" + select.strip()
+
+
+# --- statements, one per result ---------------------------------------------------------
+
+CLEAN_VITAL_SAMPLES = statement(
+    VALID_STEPS, "SELECT recording_id, sample_id, ts, spo2, pulse_rate, position FROM v"
+)
+
+VALIDATE_RECORDINGS = statement(
+    VALID_STEPS,
+    """
+SELECT *, CASE WHEN kept = 0 THEN 'empty' WHEN kept < 60 THEN 'short' ELSE 'ok' END AS status
+FROM st""",
+    """
+reasons AS (
+  SELECT recording_id, count(*) AS samples,
+         count(*) FILTER (WHERE ts IS NULL) AS no_time,
+         count(*) FILTER (WHERE ts IS NOT NULL
+                          AND NOT coalesce(isfinite(spo2) AND isfinite(pulse_rate), FALSE))
+           AS bad_signal
+  FROM dedup GROUP BY recording_id),
+fl AS (
+  SELECT recording_id, count(*) AS valid,
+         count(*) FILTER (WHERE spo2_outlier OR pulse_outlier) AS outliers
+  FROM flags GROUP BY recording_id),
+st AS (
+  SELECT r.recording_id, r.samples, r.no_time, r.bad_signal,
+         coalesce(fl.valid, 0) AS valid, coalesce(fl.outliers, 0) AS outliers,
+         coalesce(fl.valid, 0) - coalesce(fl.outliers, 0) AS kept
+  FROM reasons r LEFT JOIN fl USING (recording_id))""",
+)
+
+IQR_FENCES = statement(VALID_STEPS, "SELECT * FROM fences")
+
+OUTLIER_FLAGS = statement(
+    VALID_STEPS, "SELECT recording_id, sample_id, spo2_outlier, pulse_outlier FROM flags"
+)
+
+OUTLIER_ROWS = statement(
+    VALID_STEPS,
+    """SELECT recording_id, sample_id, ts, spo2, pulse_rate, spo2_outlier, pulse_outlier
+FROM flags WHERE spo2_outlier OR pulse_outlier""",
+)
+
+KEPT_SAMPLES = statement(VALID_STEPS, "SELECT * FROM kept")
+
+
+def _features(cols: str) -> str:
+    return statement(FEATURE_STEPS, f"SELECT {cols} FROM levels")
+
+
+TIME_OF_DAY_FEATURES = _features("sample_id, hour, minute, second, time_of_day")
+HRV_FEATURES = _features("sample_id, hrv, hrv_normalized")
+SPO2_DYNAMICS = _features("sample_id, spo2_change, spo2_accel")
+ROLLING_VITAL_STATS = _features(
+    "sample_id, "
+    + ", ".join(
+        f"pulse_rate_mean_{w}, pulse_rate_std_{w}, spo2_mean_{w}, spo2_min_{w}" for w in WINDOWS
+    )
+)
+COMBINED_PULSE_HRV = _features(
+    """sample_id, pulse_rate + hrv AS pulse_hrv_sum, pulse_rate * hrv AS pulse_hrv_prod,
+greatest(pulse_rate, hrv) AS pulse_hrv_max, least(pulse_rate, hrv) AS pulse_hrv_min"""
+)
+BASELINE_RELATIVE_FEATURES = _features(
+    ", ".join(
+        ["sample_id"]
+        + [
+            f"{x} - pulse_rate_mean_60 AS {x}_sub_base, {x} / NULLIF(pulse_rate_mean_60, 0) AS {x}_div_base"
+            for x in ("pulse_rate", "hrv", "spo2_change")
+        ]
+    )
+)
+COGNITIVE_LOAD_INDEX = _features("recording_id, sample_id, cognitive_load_index")
+LOAD_ZSCORES = _features("sample_id, pulse_zscore, spo2_zscore, cognitive_load_zscore")
+WORKLOAD_LEVELS = _features(
+    "recording_id, sample_id, ts, cognitive_load_zscore, workload_level"
+)
+WORKLOAD_EVENTS = statement(
+    FEATURE_STEPS,
+    """SELECT recording_id, sample_id, ts, pulse_rate, spo2, cognitive_load_index,
+       cognitive_load_zscore, workload_level
+FROM levels WHERE cognitive_load_zscore > 1.5""",
+)
+WORKLOAD_LEVEL_COUNTS = statement(
+    FEATURE_STEPS,
+    "SELECT recording_id, workload_level, count(*) AS samples FROM levels GROUP BY ALL",
+)
+EARLIEST_WORKLOAD_EVENTS = statement(
+    FEATURE_STEPS,
+    """SELECT * FROM (
+  SELECT recording_id,
+         CAST(row_number() OVER (PARTITION BY recording_id ORDER BY ts, sample_id) AS INTEGER)
+           AS rank,
+         sample_id, ts, cognitive_load_zscore, workload_level
+  FROM levels WHERE cognitive_load_zscore > 1.5) WHERE rank <= 5""",
+)
+RMSSD = statement(
+    FEATURE_STEPS,
+    "SELECT recording_id, count(*) AS n, sqrt(avg(pulse_diff * pulse_diff)) AS rmssd FROM levels GROUP BY ALL",
+)
+MINMAX_SCALED_FEATURES = statement(
+    FEATURE_STEPS,
+    "SELECT sample_id, "
+    + ", ".join(
+        f"""CASE WHEN {c} IS NULL THEN NULL
+     WHEN max({c}) OVER r = min({c}) OVER r THEN 0
+     ELSE ({c} - min({c}) OVER r) / (max({c}) OVER r - min({c}) OVER r) END AS {c}_scaled"""
+        for c in ("pulse_rate", "spo2", "hrv", "cognitive_load_index")
+    )
+    + " FROM levels WINDOW r AS (PARTITION BY recording_id)",
+)
+LOW_SPO2_SEGMENTS = _features("recording_id, sample_id, low_spo2, segment")
+DETECTED_STEPS = """
+lowruns AS (
+  SELECT recording_id, segment, count(*) AS samples, min(ts) AS start_ts, max(ts) AS end_ts
+  FROM levels WHERE low_spo2 GROUP BY recording_id, segment),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY segment) AS i FROM lowruns),
+detected AS (
+  SELECT recording_id, 'detected_hypoxemia_' || CAST(i AS VARCHAR) AS period, segment,
+         samples, start_ts, end_ts
+  FROM numbered WHERE samples > 20)"""
+DETECTED_HYPOXEMIA_PERIODS = statement(
+    FEATURE_STEPS,
+    "SELECT recording_id, period, samples, start_ts, end_ts FROM detected",
+    DETECTED_STEPS,
+)
+PERIOD_STEPS = """
+t0 AS (SELECT recording_id, min(ts) AS t0 FROM kept GROUP BY recording_id),
+periods AS (
+  SELECT r.recording_id, s.period,
+         t0.t0 + to_minutes(CAST(s.start_minute AS BIGINT)) AS start_ts,
+         t0.t0 + to_minutes(CAST(s.end_minute AS BIGINT)) AS end_ts
+  FROM recordings r JOIN protocol_schedule s ON s.protocol = r.protocol
+  JOIN t0 ON t0.recording_id = r.recording_id),
+fixed AS (
+  SELECT p.recording_id, p.period, k.sample_id, k.ts
+  FROM periods p JOIN kept k ON k.recording_id = p.recording_id
+   AND k.ts BETWEEN p.start_ts AND p.end_ts)"""
+PROTOCOL_PERIOD_MEMBERS = statement(
+    VALID_STEPS, "SELECT recording_id, period, sample_id, ts FROM fixed", PERIOD_STEPS
+)
+CRITICAL_PERIOD_MEMBERS = statement(
+    FEATURE_STEPS,
+    """SELECT recording_id, period, 'fixed' AS kind, sample_id, ts FROM fixed
+UNION ALL
+SELECT l.recording_id, d.period, 'detected', l.sample_id, l.ts
+FROM levels l JOIN detected d ON d.recording_id = l.recording_id AND d.segment = l.segment""",
+    DETECTED_STEPS + ",\n" + PERIOD_STEPS,
+)
+PERIOD_SUMMARY = statement(
+    FEATURE_STEPS,
+    """SELECT p.recording_id, p.period, 'fixed' AS kind, count(f.sample_id) AS samples,
+       min(f.ts) AS first_ts, max(f.ts) AS last_ts
+FROM periods p LEFT JOIN fixed f ON f.recording_id = p.recording_id AND f.period = p.period
+GROUP BY ALL
+UNION ALL
+SELECT recording_id, period, 'detected', samples, start_ts, end_ts FROM detected""",
+    DETECTED_STEPS + ",\n" + PERIOD_STEPS,
+)
+WORKLOAD_BY_PROTOCOL_PERIOD = statement(
+    FEATURE_STEPS,
+    """SELECT f.recording_id, f.period, l.workload_level, count(*) AS samples
+FROM fixed f JOIN levels l ON l.sample_id = f.sample_id GROUP BY ALL""",
+    PERIOD_STEPS,
+)
+
+
+def _runs(name: str, condition: str, aggs: str) -> str:
+    return f"""
+{name}_m AS (
+  SELECT *, position - row_number() OVER (PARTITION BY recording_id ORDER BY position) AS grp
+  FROM v WHERE {condition}),
+{name} AS (
+  SELECT recording_id,
+         CAST(row_number() OVER (PARTITION BY recording_id ORDER BY min(position)) AS INTEGER)
+           AS episode,
+         min(ts) AS start_ts, max(ts) AS end_ts,
+         date_diff('microsecond', min(ts), max(ts)) / 1e6 AS duration_s,
+         count(*) AS samples, max(position) AS last_position, {aggs}
+  FROM {name}_m GROUP BY recording_id, grp)"""
+
+
+HYPOXEMIA_STEPS = _runs("hyp", "spo2 < 92", "min(spo2) AS min_spo2, max(pulse_rate) AS max_pulse")
+PULSE_STEPS = _runs("pul", "pulse_rate > 100", "max(pulse_rate) AS max_pulse, min(spo2) AS min_spo2")
+SEVERITY = "CASE WHEN min_spo2 <= 80 THEN 'severe' WHEN min_spo2 <= 87 THEN 'moderate' ELSE 'mild' END"
+
+HYPOXEMIA_EPISODES = statement(
+    VALID_STEPS,
+    f"""SELECT recording_id, episode, start_ts, end_ts, duration_s, samples, min_spo2, max_pulse,
+       {SEVERITY} AS severity FROM hyp""",
+    HYPOXEMIA_STEPS,
+)
+ELEVATED_PULSE_EPISODES = statement(
+    VALID_STEPS,
+    """SELECT recording_id, episode, start_ts, end_ts, duration_s, samples, max_pulse, min_spo2,
+       samples = 1 AS brief FROM pul""",
+    PULSE_STEPS,
+)
+EPISODE_RECOVERY = statement(
+    VALID_STEPS,
+    """SELECT h.recording_id, h.episode, h.end_ts, r.ts AS recovered_ts,
+       date_diff('microsecond', h.end_ts, r.ts) / 1e6 AS recovery_s
+FROM hyp h LEFT JOIN LATERAL (
+  SELECT ts FROM v WHERE v.recording_id = h.recording_id AND v.position > h.last_position
+    AND v.spo2 >= 95 ORDER BY v.position LIMIT 1) r ON TRUE""",
+    HYPOXEMIA_STEPS,
+)
+OVERLAP_STEPS = """
+ov AS (
+  SELECT p.recording_id, p.episode, p.duration_s, p.start_ts,
+         (SELECT min(v.spo2) FROM v WHERE v.recording_id = p.recording_id
+            AND v.ts BETWEEN p.start_ts AND p.end_ts) AS lowest_spo2,
+         (SELECT count(*) FROM hyp h WHERE h.recording_id = p.recording_id
+            AND h.start_ts <= p.end_ts AND p.start_ts <= h.end_ts) AS overlapping_hypoxemia
+  FROM pul p)"""
+PULSE_EPISODE_OVERLAP = statement(
+    VALID_STEPS,
+    """SELECT recording_id, episode, lowest_spo2, overlapping_hypoxemia > 0 AS with_hypoxemia,
+       overlapping_hypoxemia FROM ov""",
+    HYPOXEMIA_STEPS + ",\n" + PULSE_STEPS + ",\n" + OVERLAP_STEPS,
+)
+OVERLAP_SESSION_SUMMARY = statement(
+    VALID_STEPS,
+    """SELECT recording_id, count(*) AS episodes,
+       count(*) FILTER (WHERE overlapping_hypoxemia > 0) AS with_hypoxemia,
+       count(*) FILTER (WHERE overlapping_hypoxemia = 0) AS without_hypoxemia,
+       CAST(arg_min(episode, (-duration_s, start_ts)) AS INTEGER) AS longest_episode,
+       max(duration_s) AS longest_duration_s
+FROM ov GROUP BY recording_id""",
+    HYPOXEMIA_STEPS + ",\n" + PULSE_STEPS + ",\n" + OVERLAP_STEPS,
+)
+TIME_IN_RANGE = statement(
+    VALID_STEPS,
+    """SELECT recording_id, count(*) AS samples,
+       avg(CASE WHEN spo2 BETWEEN 92 AND 99 THEN 1.0 ELSE 0.0 END) AS spo2_in_range,
+       avg(CASE WHEN pulse_rate BETWEEN 80 AND 100 THEN 1.0 ELSE 0.0 END) AS pulse_in_range
+FROM v GROUP BY recording_id""",
+)
+SESSION_EXTREMES = statement(
+    VALID_STEPS,
+    """SELECT recording_id, 'lowest_spo2' AS kind, sample_id, ts, spo2 AS value
+FROM v QUALIFY spo2 = min(spo2) OVER (PARTITION BY recording_id)
+UNION ALL
+SELECT recording_id, 'highest_pulse', sample_id, ts, pulse_rate
+FROM v QUALIFY pulse_rate = max(pulse_rate) OVER (PARTITION BY recording_id)""",
+)
+HOURLY_VITALS_ROLLUP = statement(
+    VALID_STEPS,
+    """SELECT recording_id, date_trunc('hour', ts) AS hour, count(*) AS samples,
+       avg(spo2) AS mean_spo2, min(spo2) AS min_spo2, avg(pulse_rate) AS mean_pulse,
+       max(pulse_rate) AS max_pulse, avg(CASE WHEN spo2 < 92 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM v GROUP BY ALL""",
+)
+SAMPLING_GAPS = statement(
+    VALID_STEPS,
+    """SELECT recording_id, prev_sample_id, prev_ts, next_ts, gap_s FROM (
+  SELECT v.recording_id,
+         lag(sample_id) OVER w AS prev_sample_id, lag(ts) OVER w AS prev_ts, ts AS next_ts,
+         date_diff('microsecond', lag(ts) OVER w, ts) / 1e6 AS gap_s, r.sample_period_s
+  FROM v JOIN recordings r USING (recording_id)
+  WINDOW w AS (PARTITION BY v.recording_id ORDER BY ts, sample_id))
+WHERE gap_s > 2 * sample_period_s""",
+)
+CONFLICTING_TIMESTAMPS = """
+WITH d AS (SELECT DISTINCT ON (sample_id) * FROM vital_samples WHERE ts IS NOT NULL)
+SELECT recording_id, ts, count(*) AS samples,
+       count(DISTINCT spo2) AS spo2_values, count(DISTINCT pulse_rate) AS pulse_values
+FROM d GROUP BY recording_id, ts HAVING count(*) >= 2"""
+LATE_SAMPLE_REPORT = """
+SELECT recording_id, count(*) AS rows, count(DISTINCT sample_id) AS samples,
+       count(*) - count(DISTINCT sample_id) AS repeats,
+       count(DISTINCT sample_id) FILTER (
+         WHERE ts IS NOT NULL AND date_diff('microsecond', ts, ingested_at) > 3600e6) AS late,
+       max(date_diff('microsecond', ts, ingested_at)) / 1e6 AS max_delay_s
+FROM vital_samples GROUP BY recording_id"""
+SITE_KEY = "lower(regexp_replace(site, '^\\s+|\\s+$', '', 'g'))"
+SITE_SUMMARY = statement(
+    VALID_STEPS,
+    f"""SELECT {SITE_KEY} AS site_key, count(*) AS recordings,
+       count(DISTINCT subject_code) AS subjects,
+       coalesce(sum((SELECT count(*) FROM v WHERE v.recording_id = r.recording_id)), 0) AS samples,
+       avg((SELECT avg(CASE WHEN spo2 BETWEEN 92 AND 99 THEN 1.0 ELSE 0.0 END) FROM v
+            WHERE v.recording_id = r.recording_id)) AS mean_spo2_in_range,
+       sum((SELECT count(*) FROM hyp WHERE hyp.recording_id = r.recording_id)) AS hypoxemia_episodes,
+       sum((SELECT count(*) FROM pul WHERE pul.recording_id = r.recording_id)) AS pulse_episodes
+FROM recordings r GROUP BY 1""",
+    HYPOXEMIA_STEPS + ",\n" + PULSE_STEPS,
+)
+SUBJECT_EPISODE_BURDEN = statement(
+    VALID_STEPS,
+    """SELECT r.subject_code, count(DISTINCT r.recording_id) AS recordings, count(h.episode) AS episodes,
+       coalesce(sum(h.duration_s), 0) AS total_duration_s, max(h.duration_s) AS longest_duration_s,
+       min(h.min_spo2) AS lowest_spo2
+FROM recordings r LEFT JOIN hyp h USING (recording_id)
+WHERE r.subject_code IS NOT NULL GROUP BY r.subject_code""",
+    HYPOXEMIA_STEPS,
+)
+SUMMARY_NAMES = (
+    "spo2", "pulse_rate", "time_of_day", "hrv", "hrv_normalized", "spo2_change", "spo2_accel",
+    "pulse_rate_mean_60", "cognitive_load_index",
+)
+SUMMARY_STATISTICS = statement(
+    FEATURE_STEPS,
+    """SELECT recording_id, feature, count(value) AS count, avg(value) AS mean,
+       stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.05) AS p05, quantile_cont(value, 0.10) AS p10,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.50) AS p50,
+       quantile_cont(value, 0.75) AS p75, quantile_cont(value, 0.90) AS p90,
+       quantile_cont(value, 0.95) AS p95, max(value) AS max
+FROM ("""
+    + " UNION ALL ".join(
+        f"SELECT recording_id, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM levels"
+        for f in SUMMARY_NAMES
+    )
+    + """)
+GROUP BY recording_id, feature""",
+)
+CORRELATION_NAMES = ("spo2", "pulse_rate", "hrv", "cognitive_load_index", "spo2_change", "pulse_rate_mean_30")
+FEATURE_CORRELATIONS = statement(
+    FEATURE_STEPS,
+    "SELECT recording_id, feature_a, feature_b, "
+    "CASE WHEN count(*) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL) < 2 THEN NULL "
+    "WHEN stddev_samp(a) FILTER (WHERE b IS NOT NULL) = 0 OR stddev_samp(b) FILTER (WHERE a IS NOT NULL) = 0 THEN NULL "
+    "ELSE covar_samp(a, b) / (stddev_samp(a) FILTER (WHERE b IS NOT NULL) * stddev_samp(b) FILTER (WHERE a IS NOT NULL)) END AS r "
+    "FROM ("
+    + " UNION ALL ".join(
+        f"SELECT recording_id, '{x}' AS feature_a, '{y}' AS feature_b, {x} AS a, {y} AS b FROM levels"
+        for x in CORRELATION_NAMES
+        for y in CORRELATION_NAMES
+    )
+    + ") GROUP BY recording_id, feature_a, feature_b",
+)
+WORKLOAD_INTERVALS = statement(
+    FEATURE_STEPS,
+    """SELECT recording_id,
+       CAST(row_number() OVER (PARTITION BY recording_id ORDER BY min(rn)) AS INTEGER) AS interval,
+       min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS samples,
+       max(cognitive_load_index) AS peak_index, bool_or(workload_level = 'Critical') AS critical
+FROM (SELECT *, rn - row_number() OVER (PARTITION BY recording_id ORDER BY rn) AS grp
+      FROM levels WHERE workload_level IN ('High', 'Critical'))
+GROUP BY recording_id, grp""",
+)
+SESSION_TOTALS = statement(
+    FEATURE_STEPS,
+    """SELECT s.recording_id, s.kept AS processed, s.outliers,
+       coalesce(e.events, 0) AS events,
+       CASE WHEN s.kept >= 2 THEN CAST(least(3, greatest(1, s.kept // 100)) AS INTEGER) END AS clusters
+FROM st s LEFT JOIN (SELECT recording_id, count(*) FILTER (WHERE cognitive_load_zscore > 1.5) AS events
+                     FROM levels GROUP BY ALL) e USING (recording_id)
+WHERE s.valid > 0""",
+    """
+fl AS (
+  SELECT recording_id, count(*) AS valid,
+         count(*) FILTER (WHERE spo2_outlier OR pulse_outlier) AS outliers
+  FROM flags GROUP BY recording_id),
+st AS (SELECT recording_id, valid, outliers, valid - outliers AS kept FROM fl)""",
+)
