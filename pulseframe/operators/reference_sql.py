@@ -488,3 +488,8 @@ fl AS (
   FROM flags GROUP BY recording_id),
 st AS (SELECT recording_id, valid, outliers, valid - outliers AS kept FROM fl)""",
 )
+STREAMING_HYPOXEMIA_ALERTS = statement(
+    VALID_STEPS,
+    f"SELECT recording_id, episode, start_ts, end_ts, min_spo2, {SEVERITY} AS severity FROM hyp",
+    HYPOXEMIA_STEPS,
+)

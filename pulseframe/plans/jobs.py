@@ -327,3 +327,122 @@ def session_totals(spark: SparkSession, folder: str) -> DataFrame:
 
     w = workload(spark, folder)
     return totals(w.status(), w.events, w.cfg)
+
+
+# --- clustering, smoothing and the whole job --------------------------------------------------
+
+
+def recording_state_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.operators.clustering import recording_state_clusters as fit
+
+    w = workload(spark, folder)
+    return fit(w.features, w.cfg)
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.operators import clustering
+
+    w = workload(spark, folder)
+    return clustering.cluster_summary(w.features, clustering.recording_state_clusters(w.features, w.cfg))
+
+
+def global_state_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.operators.clustering import global_state_clusters as fit
+
+    return fit(workload(spark, folder).features)
+
+
+def lowess_spo2_smooth(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.operators.smoothing import lowess_smooth
+
+    w = workload(spark, folder)
+    return lowess_smooth(w.features, w.cfg).select("sample_id", "spo2_smooth")
+
+
+def cognitive_workload_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole scoring job: every feature, level, cluster, segment and smoothed SpO2."""
+    from pulseframe.operators.clustering import recording_state_clusters as fit
+    from pulseframe.operators.smoothing import lowess_smooth
+    from pulseframe.plans.materialize import materialize
+
+    w = workload(spark, folder)
+    feats = materialize(w.features)
+    clusters = fit(feats, w.cfg).select("sample_id", "cluster")
+    smooth = lowess_smooth(feats, w.cfg).select("sample_id", "spo2_smooth")
+    return (
+        feats.join(clusters, "sample_id", "left")
+        .join(smooth, "sample_id", "left")
+        .drop("kblock", "pulse_diff")
+    )
+
+
+def recording_reports(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.operators import clustering
+    from pulseframe.plans import reports
+    from pulseframe.plans.materialize import materialize
+
+    w = workload(spark, folder)
+    feats = materialize(w.features)
+    fixed_periods = _fixed_periods(spark, folder, w)
+    fixed = periods.protocol_period_members(w.kept, fixed_periods, w.cfg)
+    detected = periods.detected_periods(feats, w.cfg)
+    summary = periods.period_summary(fixed_periods, fixed, detected)
+    clusters = clustering.cluster_summary(feats, clustering.recording_state_clusters(feats, w.cfg))
+    lines = reports.report_lines(
+        w.status(),
+        stats.summary_statistics(feats),
+        reports.earliest_events(w.events, 5, w.cfg),
+        clusters,
+        summary,
+    )
+    return reports.assemble_reports(lines)
+
+
+def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.operators.clustering import recording_state_clusters as fit
+    from pulseframe.operators.smoothing import lowess_smooth
+    from pulseframe.plans import reports
+    from pulseframe.plans.materialize import materialize
+
+    w = workload(spark, folder)
+    feats = materialize(w.features)
+    fixed = periods.protocol_period_members(w.kept, _fixed_periods(spark, folder, w), w.cfg)
+    detected = periods.detected_periods(feats, w.cfg)
+    members = periods.critical_period_members(fixed, periods.detected_period_members(feats, detected, w.cfg))
+    return reports.chart_series(
+        feats, lowess_smooth(feats, w.cfg), fit(feats, w.cfg), members
+    )
+
+
+# --- files ------------------------------------------------------------------------------------
+
+
+def ingest_vital_files(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.sources.landing import ingest_vital_files as ingest
+
+    return ingest(tables.landing_lines(spark, folder))
+
+
+def ingest_gaze_files(spark: SparkSession, folder: str) -> DataFrame:
+    from pulseframe.sources.landing import ingest_gaze_files as ingest
+
+    return ingest(tables.landing_lines(spark, folder)).select(
+        "file_path", "line_no", KEY, "ts", "frame_number", "left_pupil_size", "right_pupil_size"
+    )
+
+
+def export_recording_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every recording's valid samples as CSV and count the lines written.
+
+    Without ``out_dir`` the files go to ``export_recording_csv`` under the
+    session's checkpoint folder, the shared folder the cluster names.
+    """
+    from pulseframe.sources.export import rows_written, write_recording_csv
+
+    if out_dir is None:
+        root = spark.sparkContext.getCheckpointDir()
+        if not root:
+            raise ValueError("pass out_dir or set spark.checkpoint.dir")
+        out_dir = root.rstrip("/") + "/export_recording_csv"
+    write_recording_csv(workload(spark, folder).valid, out_dir)
+    return rows_written(spark, out_dir)
