@@ -140,7 +140,11 @@ def workload_level(z, cfg: WorkloadConfig = DEFAULT):
 
 def feature_table(kept: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
     """Kept samples widened with every feature, z-scores, levels and scaled values."""
-    feats = sample_features(kept, cfg)
+    return finish_features(sample_features(kept, cfg), cfg)
+
+
+def finish_features(feats: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
+    """Add the recording-wide values (z-scores, scaled values, levels) to sample features."""
     agg = recording_aggregates(feats)
     wide = spread_to_blocks(feats, [KEY], "kblock", agg)
     out = {}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -11,9 +12,16 @@ def materialize(df: DataFrame) -> DataFrame:
     Iterative jobs call this between rounds so that plans do not grow and a
     lost executor recomputes one round, not all of them.  The folder is the
     one the cluster names in ``spark.checkpoint.dir``; without one, the
-    result is cached instead (memory, spilling to disk).
+    result is cached instead (memory, spilling to disk).  Each block
+    primitive reads its input twice (rows and block table), so staging the
+    big intermediate results also keeps plans from doubling at every step.
     """
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    # cached first so that writing the checkpoint does not compute it again
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         return df.checkpoint(eager=True)
-    return df.persist()
+    finally:
+        df.unpersist()

@@ -1,9 +1,10 @@
 """The scoring job as one lazy bundle of DataFrames.
 
 ``Workload(samples)`` wires the stages in their order: valid samples, fences,
-flags, kept samples, the feature table.  Nothing runs until a result is used;
-each result is a plain DataFrame, so Catalyst prunes the columns and windows a
-query does not read.
+flags, kept samples, the feature table.  Three intermediate results are
+staged when first used (valid samples, kept samples, windowed features; see
+:func:`pulseframe.plans.materialize.materialize`); everything after them is a
+plain lazy DataFrame, so Catalyst prunes what a query does not read.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT, WorkloadConfig
 from pulseframe.operators import clean, features, outliers
+from pulseframe.plans.materialize import materialize
 
 
 class Workload:
@@ -26,8 +28,8 @@ class Workload:
 
     @cached_property
     def valid(self) -> DataFrame:
-        """Valid samples with ``position`` and time bucket ``tblock``."""
-        return clean.valid_samples(self.samples, self.cfg)
+        """Valid samples with ``position`` and time bucket ``tblock`` (staged)."""
+        return materialize(clean.valid_samples(self.samples, self.cfg))
 
     @cached_property
     def fences(self) -> DataFrame:
@@ -39,12 +41,18 @@ class Workload:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return outliers.kept_samples(self.flagged)
+        """Kept samples with their rank ``rn`` (staged)."""
+        return materialize(outliers.kept_samples(self.flagged))
+
+    @cached_property
+    def windowed(self) -> DataFrame:
+        """Windowed and row-wise features of kept samples (staged)."""
+        return materialize(features.sample_features(self.kept, self.cfg))
 
     @cached_property
     def features(self) -> DataFrame:
         """Kept samples with every feature, z-score, level and scaled value."""
-        return features.feature_table(self.kept, self.cfg)
+        return features.finish_features(self.windowed, self.cfg)
 
     def status(self, strict: bool = False) -> DataFrame:
         return clean.validate_recordings(self.samples, self.flagged, self.cfg, strict)
