@@ -493,3 +493,75 @@ STREAMING_HYPOXEMIA_ALERTS = statement(
     f"SELECT recording_id, episode, start_ts, end_ts, min_spo2, {SEVERITY} AS severity FROM hyp",
     HYPOXEMIA_STEPS,
 )
+
+# timed, distinct eye-tracker frames (G) with step size, blink onset and pupil
+GAZE_STEPS = """
+gf AS (SELECT DISTINCT ON (recording_id, frame_number) * FROM gaze_frames),
+g0 AS (
+  SELECT recording_id, frame_number, ts, gaze_x, gaze_y, left_blink,
+         lag(gaze_x) OVER w AS px, lag(gaze_y) OVER w AS py, lag(left_blink) OVER w AS pb,
+         CASE WHEN left_pupil_size > 0 AND right_pupil_size > 0
+                THEN (left_pupil_size + right_pupil_size) / 2
+              WHEN left_pupil_size > 0 THEN left_pupil_size
+              WHEN right_pupil_size > 0 THEN right_pupil_size END AS pupil
+  FROM gf WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY recording_id ORDER BY ts, frame_number)),
+g AS (
+  SELECT *, sqrt((gaze_x - px) * (gaze_x - px) + (gaze_y - py) * (gaze_y - py)) AS step,
+         left_blink = 1 AND (pb IS NULL OR pb = 0) AS blink_onset
+  FROM g0)
+"""
+GAZE_FRAME_GAPS = statement(
+    GAZE_STEPS,
+    """SELECT c.recording_id, c.frames, c.lost_frames, t.first_ts, t.last_ts, t.max_gap_ms,
+       CASE WHEN date_diff('microsecond', t.first_ts, t.last_ts) > 0
+            THEN (t.timed - 1) / (date_diff('microsecond', t.first_ts, t.last_ts) / 1e6) END
+         AS frame_rate
+FROM (SELECT recording_id, count(*) AS frames,
+             max(frame_number) - min(frame_number) + 1 - count(*) AS lost_frames
+      FROM gf GROUP BY recording_id) c
+LEFT JOIN (SELECT recording_id, count(*) AS timed, min(ts) AS first_ts, max(ts) AS last_ts,
+                  max(date_diff('microsecond', prev_ts, ts) / 1e3) AS max_gap_ms
+           FROM (SELECT recording_id, ts,
+                        lag(ts) OVER (PARTITION BY recording_id ORDER BY ts, frame_number) AS prev_ts
+                 FROM gf WHERE ts IS NOT NULL) GROUP BY recording_id) t USING (recording_id)""",
+)
+GAZE_VALIDITY = statement(
+    GAZE_STEPS,
+    """SELECT recording_id, count(*) AS frames,
+       avg(CASE WHEN left_pupil_size = 0 OR right_pupil_size = 0 THEN 1.0 ELSE 0.0 END)
+         AS pupil_missing,
+       avg(CASE WHEN left_blink = 1 OR right_blink = 1 THEN 1.0 ELSE 0.0 END) AS blink_share,
+       avg(CASE WHEN left_blink <> right_blink THEN 1.0 ELSE 0.0 END) AS blink_disagree,
+       avg(CASE WHEN gaze_x = 0 AND gaze_y = 0 THEN 1.0 ELSE 0.0 END) AS zero_gaze,
+       count(*) FILTER (WHERE ts IS NULL) AS no_time
+FROM gf GROUP BY recording_id""",
+)
+GAZE_METRICS = statement(
+    GAZE_STEPS,
+    """SELECT m.recording_id, m.minute, m.frames, m.fixation_share, m.blink_onsets,
+       m.pupil - r.pupil AS pupil_dilation
+FROM (SELECT recording_id, date_trunc('minute', ts) AS minute, count(*) AS frames,
+             CAST(count(*) FILTER (WHERE step < 50) AS DOUBLE) / nullif(count(step), 0)
+               AS fixation_share,
+             count(*) FILTER (WHERE blink_onset) AS blink_onsets, avg(pupil) AS pupil
+      FROM g GROUP BY ALL) m
+JOIN (SELECT recording_id, avg(pupil) AS pupil FROM g GROUP BY ALL) r USING (recording_id)""",
+)
+GAZE_BY_EPISODE = statement(
+    VALID_STEPS,
+    """SELECT p.recording_id, p.episode,
+       count(*) FILTER (WHERE g.ts BETWEEN p.start_ts AND p.end_ts) AS frames_in,
+       count(*) FILTER (WHERE NOT g.ts BETWEEN p.start_ts AND p.end_ts) AS frames_out,
+       CAST(count(*) FILTER (WHERE g.ts BETWEEN p.start_ts AND p.end_ts AND g.step < 50) AS DOUBLE)
+         / nullif(count(g.step) FILTER (WHERE g.ts BETWEEN p.start_ts AND p.end_ts), 0)
+         AS fixation_share_in,
+       CAST(count(*) FILTER (WHERE NOT g.ts BETWEEN p.start_ts AND p.end_ts AND g.step < 50) AS DOUBLE)
+         / nullif(count(g.step) FILTER (WHERE NOT g.ts BETWEEN p.start_ts AND p.end_ts), 0)
+         AS fixation_share_out,
+       avg(g.pupil) FILTER (WHERE g.ts BETWEEN p.start_ts AND p.end_ts) AS pupil_in,
+       avg(g.pupil) FILTER (WHERE NOT g.ts BETWEEN p.start_ts AND p.end_ts) AS pupil_out
+FROM pul p JOIN g ON g.recording_id = p.recording_id
+GROUP BY p.recording_id, p.episode""",
+    PULSE_STEPS + ",\n" + GAZE_STEPS,
+)

@@ -61,6 +61,10 @@ CASES = {
     "feature_correlations": (R.FEATURE_CORRELATIONS, ["recording_id", "feature_a", "feature_b"]),
     "workload_intervals": (R.WORKLOAD_INTERVALS, ["recording_id", "interval"]),
     "session_totals": (R.SESSION_TOTALS, ["recording_id"]),
+    "gaze_frame_gaps": (R.GAZE_FRAME_GAPS, ["recording_id"]),
+    "gaze_validity": (R.GAZE_VALIDITY, ["recording_id"]),
+    "gaze_metrics": (R.GAZE_METRICS, ["recording_id", "minute"]),
+    "gaze_by_episode": (R.GAZE_BY_EPISODE, ["recording_id", "episode"]),
 }
 
 SMALL_BLOCKS = WorkloadConfig(block_rows=64, time_block_s=600)
