@@ -9,7 +9,9 @@ replaced with dynamic partition overwrite.
 Every write of batch ``b`` goes to a folder named for ``b`` and replaces it,
 so a batch replayed after a failure rewrites the same files instead of
 adding rows.  The stored feed is partitioned by recording, and the touched
-recordings select their partitions by dynamic partition pruning.
+recordings select their partitions by dynamic partition pruning.  The set
+of touched recordings grows with the batch, so it is not forced into a
+broadcast; adaptive execution broadcasts it when the measured size is small.
 """
 
 from __future__ import annotations
@@ -76,14 +78,14 @@ class RecordingRescorer:
         # lineage here keeps that pruning out of every join of the scoring plan.
         rows = materialize(
             self.stored(spark)
-            .join(F.broadcast(touched), KEY, "left_semi")
+            .join(touched, KEY, "left_semi")
             .withColumn(KEY, F.col(KEY).cast("long"))
         )
         result = self.score(rows)
         if self.on_change is not None:
             before = None
             if _exists(spark, self.result_dir):
-                before = spark.read.parquet(self.result_dir).join(F.broadcast(touched), KEY, "left_semi")
+                before = spark.read.parquet(self.result_dir).join(touched, KEY, "left_semi")
             self.on_change(result, before, batch_id)
         _overwrite_recordings(result, self.result_dir)
 
