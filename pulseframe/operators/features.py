@@ -7,10 +7,23 @@ before it, so every trailing window and every lag is complete inside its
 ``(recording_id, kblock)`` group; halo rows are dropped afterwards.  Warm-up
 values (ranks below a window) look ahead to the rank equal to the window,
 which lies in block 0 because blocks are longer than any window.
+
+Trailing statistics are built from chunks.  A sliding frame recomputes its
+aggregate over every row of the frame at each row, so windows of 5, 10, 30
+and 60 rows would cost over 400 updates per row.  Instead the mean, the sum
+of squared deviations and the minimum are computed once over trailing
+chunks of ``g`` rows (``g`` the greatest common divisor of the windows), and
+each longer window of ``w`` rows combines the ``w / d`` windows of the
+longest shorter size ``d`` dividing it, ending ``0, d, 2d, ...`` rows back
+and read with ``lag`` (10 from two 5s, 30 from three 10s, 60 from two 30s).  Deviations are merged with the pairwise
+update of Chan, Golub and LeVeque, which is as stable as the direct sum.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import gcd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +54,25 @@ def _trailing(w: int) -> Window:
     )
 
 
+def _merge(size, d, k, ordered):
+    """Statistics over ``size = k * d`` trailing rows from those of ``k`` chunks of ``d`` rows."""
+
+    def back(c, i):
+        return F.col(c) if i == 0 else F.lag(c, i * d).over(ordered)
+
+    pm = [back(f"_pm{d}", i) for i in range(k)]
+    mean_p = reduce(lambda a, b: a + b, pm) / F.lit(float(k))
+    # total squared deviation = within chunks + d * squared offsets of chunk means
+    within = reduce(lambda a, b: a + b, [back(f"_pd{d}", i) for i in range(k)])
+    between = reduce(lambda a, b: a + b, [(m - mean_p) * (m - mean_p) for m in pm])
+    return {
+        f"_pm{size}": mean_p,
+        f"_pd{size}": within + F.lit(float(d)) * between,
+        f"_sm{size}": reduce(lambda a, b: a + b, [back(f"_sm{d}", i) for i in range(k)]) / F.lit(float(k)),
+        f"_sn{size}": F.least(*[back(f"_sn{d}", i) for i in range(k)]),
+    }
+
+
 def sample_features(kept: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
     """All windowed and row-wise features of each kept sample (no recording-wide values)."""
     rows = kept_blocks(kept, cfg)
@@ -48,26 +80,30 @@ def sample_features(kept: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame
     whole = Window.partitionBy(KEY, "kblock")
     rn, pulse, spo2 = F.col("rn"), F.col("pulse_rate"), F.col("spo2")
 
-    hrv = F.when(rn >= cfg.hrv_window, F.stddev_samp(pulse).over(_trailing(cfg.hrv_window)))
+    g = reduce(gcd, (*cfg.windows, cfg.hrv_window))
+    chunk = _trailing(g)
     cols = {
         "hour": F.hour("ts"),
         "minute": F.minute("ts"),
         "second": F.second("ts"),
-        "hrv": F.coalesce(hrv, F.lit(0.0)),
         "spo2_change": F.coalesce(spo2 - F.lag(spo2).over(ordered), F.lit(0.0)),
         "pulse_diff": pulse - F.lag(pulse).over(ordered),
         "low_spo2": spo2 < F.lit(cfg.low_spo2),
+        # statistics of the chunk of g rows ending at this row
+        f"_pm{g}": F.avg(pulse).over(chunk),
+        f"_pd{g}": F.var_pop(pulse).over(chunk) * F.lit(float(g)),
+        f"_sm{g}": F.avg(spo2).over(chunk),
+        f"_sn{g}": F.min(spo2).over(chunk),
     }
-    for w in cfg.windows:
-        full = rn >= w
-        tw = _trailing(w)
-        cols[f"pulse_rate_mean_{w}_raw"] = F.when(full, F.avg(pulse).over(tw))
-        cols[f"pulse_rate_std_{w}"] = F.when(full, F.stddev_samp(pulse).over(tw)).otherwise(0.0)
-        cols[f"spo2_mean_{w}_raw"] = F.when(full, F.avg(spo2).over(tw))
-        cols[f"spo2_min_{w}_raw"] = F.when(full, F.min(spo2).over(tw))
     feats = rows.withColumns(cols)
 
-    # second pass: values that read the first pass (lags of lags, warm-up fill)
+    # each longer window from k chunks of the longest shorter size that divides it
+    sizes = [g]
+    for w in sorted({*cfg.windows, cfg.hrv_window} - {g}):
+        d = max(x for x in sizes if w % x == 0)
+        feats = feats.withColumns(_merge(w, d, w // d, ordered))
+        sizes.append(w)
+
     second = {
         "spo2_accel": F.coalesce(
             F.col("spo2_change") - F.lag("spo2_change").over(ordered), F.lit(0.0)
@@ -76,12 +112,26 @@ def sample_features(kept: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame
             F.col("low_spo2") != F.lag("low_spo2").over(ordered), F.lit(True)
         ),
     }
+    for w in sizes:
+        std = F.sqrt(F.col(f"_pd{w}") / F.lit(float(w - 1)))
+        full = rn >= w
+        if w == cfg.hrv_window:
+            second["hrv"] = F.when(full, std).otherwise(0.0)
+        if w in cfg.windows:
+            second[f"pulse_rate_mean_{w}_raw"] = F.when(full, F.col(f"_pm{w}"))
+            second[f"pulse_rate_std_{w}"] = F.when(full, std).otherwise(0.0)
+            second[f"spo2_mean_{w}_raw"] = F.when(full, F.col(f"_sm{w}"))
+            second[f"spo2_min_{w}_raw"] = F.when(full, F.col(f"_sn{w}"))
+    feats = feats.withColumns(second)
+
+    # third pass: warm-up rows copy the value at the rank equal to the window
+    third = {}
     for w in cfg.windows:
         for stem in (f"pulse_rate_mean_{w}", f"spo2_mean_{w}", f"spo2_min_{w}"):
             at_w = F.max(F.when(rn == w, F.col(f"{stem}_raw"))).over(whole)
-            second[stem] = F.when(rn >= w, F.col(f"{stem}_raw")).otherwise(at_w)
-    feats = feats.withColumns(second).filter(~F.col("halo"))
-    feats = feats.drop("halo", *[c for c in feats.columns if c.endswith("_raw")])
+            third[stem] = F.when(rn >= w, F.col(f"{stem}_raw")).otherwise(at_w)
+    feats = feats.withColumns(third).filter(~F.col("halo"))
+    feats = feats.drop("halo", *[c for c in feats.columns if c.endswith("_raw") or c[:3] in ("_pm", "_pd", "_sm", "_sn")])
 
     base = F.col(f"pulse_rate_mean_{cfg.baseline_window}")
     hrv_c = F.col("hrv")

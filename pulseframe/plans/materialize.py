@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table under the session's checkpoint folder and read it back.
 
     Iterative jobs call this between rounds so that plans do not grow and a
     lost executor recomputes one round, not all of them.  The folder is the
-    one the cluster names in ``spark.checkpoint.dir``; without one, the
-    result is cached instead (memory, spilling to disk).  Each block
-    primitive reads its input twice (rows and block table), so staging the
-    big intermediate results also keeps plans from doubling at every step.
+    one the cluster names in ``spark.checkpoint.dir``, so the staged table
+    survives the loss of any executor.  Parquet keeps later reads cheap:
+    a job that needs six of forty columns reads only those six, and filters
+    reach the scan.  Without a checkpoint folder the result is cached instead
+    (memory, spilling to disk).  Each block primitive reads its input twice
+    (rows and block table), so staging the big intermediate results also
+    keeps plans from doubling at every step.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    # cached first so that writing the checkpoint does not compute it again
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = f"{root.rstrip('/')}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
