@@ -171,3 +171,33 @@ def gaze_validity(gaze: DataFrame) -> DataFrame:
         share((F.col("gaze_x") == 0) & (F.col("gaze_y") == 0)).alias("zero_gaze"),
         F.count_if(F.col("ts").isNull()).alias("no_time"),
     )
+
+
+def _pearson(a: str, b: str):
+    """Sample Pearson r over rows where both are present; null under two pairs or a constant side."""
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+
+
+def gaze_vitals_correlation(gaze_minutes: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per recording: how minute gaze measures move with minute pulse and SpO2.
+
+    ``gaze_minutes`` is :func:`gaze_metrics` output; ``valid`` holds valid
+    samples.  Minutes with both gaze frames and vital samples are paired on
+    ``(recording_id, minute)``, so a long recording is spread over many tasks,
+    and the per-recording correlations are partial aggregates.
+    """
+    vitals = valid.groupBy(KEY, truncate("ts", "1 minute").alias("minute")).agg(
+        F.avg("pulse_rate").alias("mean_pulse"), F.avg("spo2").alias("mean_spo2")
+    )
+    paired = gaze_minutes.select(KEY, "minute", "fixation_share", "pupil_dilation").join(
+        vitals, [KEY, "minute"]
+    )
+    return paired.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("minutes"),
+        _pearson("pupil_dilation", "mean_pulse").alias("r_pupil_pulse"),
+        _pearson("fixation_share", "mean_pulse").alias("r_fixation_pulse"),
+        _pearson("pupil_dilation", "mean_spo2").alias("r_pupil_spo2"),
+        _pearson("fixation_share", "mean_spo2").alias("r_fixation_spo2"),
+    )

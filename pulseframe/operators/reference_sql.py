@@ -565,3 +565,29 @@ FROM pul p JOIN g ON g.recording_id = p.recording_id
 GROUP BY p.recording_id, p.episode""",
     PULSE_STEPS + ",\n" + GAZE_STEPS,
 )
+
+GAZE_PULSE_MINUTE_CORRELATION = statement(
+    VALID_STEPS,
+    """SELECT recording_id, count(*) AS minutes,
+       covar_samp(CASE WHEN mean_pulse IS NOT NULL THEN pupil_dilation END, CASE WHEN pupil_dilation IS NOT NULL THEN mean_pulse END)
+         / nullif(stddev_samp(CASE WHEN mean_pulse IS NOT NULL THEN pupil_dilation END) * stddev_samp(CASE WHEN pupil_dilation IS NOT NULL THEN mean_pulse END), 0) AS r_pupil_pulse,
+       covar_samp(CASE WHEN mean_pulse IS NOT NULL THEN fixation_share END, CASE WHEN fixation_share IS NOT NULL THEN mean_pulse END)
+         / nullif(stddev_samp(CASE WHEN mean_pulse IS NOT NULL THEN fixation_share END) * stddev_samp(CASE WHEN fixation_share IS NOT NULL THEN mean_pulse END), 0) AS r_fixation_pulse,
+       covar_samp(CASE WHEN mean_spo2 IS NOT NULL THEN pupil_dilation END, CASE WHEN pupil_dilation IS NOT NULL THEN mean_spo2 END)
+         / nullif(stddev_samp(CASE WHEN mean_spo2 IS NOT NULL THEN pupil_dilation END) * stddev_samp(CASE WHEN pupil_dilation IS NOT NULL THEN mean_spo2 END), 0) AS r_pupil_spo2,
+       covar_samp(CASE WHEN mean_spo2 IS NOT NULL THEN fixation_share END, CASE WHEN fixation_share IS NOT NULL THEN mean_spo2 END)
+         / nullif(stddev_samp(CASE WHEN mean_spo2 IS NOT NULL THEN fixation_share END) * stddev_samp(CASE WHEN fixation_share IS NOT NULL THEN mean_spo2 END), 0) AS r_fixation_spo2
+FROM (
+  SELECT recording_id, minute, fixation_share, pupil - rec_pupil AS pupil_dilation
+  FROM (SELECT recording_id, date_trunc('minute', ts) AS minute,
+               CAST(count(*) FILTER (WHERE step < 50) AS DOUBLE) / nullif(count(step), 0)
+                 AS fixation_share,
+               avg(pupil) AS pupil
+        FROM g GROUP BY ALL) gm
+  JOIN (SELECT recording_id, avg(pupil) AS rec_pupil FROM g GROUP BY ALL) gr USING (recording_id)) m
+JOIN (SELECT recording_id, date_trunc('minute', ts) AS minute, avg(pulse_rate) AS mean_pulse,
+             avg(spo2) AS mean_spo2
+      FROM v GROUP BY ALL) vm USING (recording_id, minute)
+GROUP BY recording_id""",
+    GAZE_STEPS,
+)

@@ -314,6 +314,13 @@ def gaze_by_episode(spark: SparkSession, folder: str) -> DataFrame:
     return gaze.gaze_by_episode(steps, episodes.elevated_pulse_episodes(w.valid, w.cfg), w.cfg)
 
 
+def gaze_pulse_minute_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recording, the correlation of minute pupil dilation and fixation share with minute vitals."""
+    w = workload(spark, folder)
+    minutes = gaze.gaze_metrics(gaze.frame_steps(tables.gaze_frames(spark, folder), w.cfg))
+    return gaze.gaze_vitals_correlation(minutes, w.valid)
+
+
 def gaze_frame_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return gaze.gaze_frame_gaps(tables.gaze_frames(spark, folder))
 

@@ -65,6 +65,7 @@ CASES = {
     "gaze_validity": (R.GAZE_VALIDITY, ["recording_id"]),
     "gaze_metrics": (R.GAZE_METRICS, ["recording_id", "minute"]),
     "gaze_by_episode": (R.GAZE_BY_EPISODE, ["recording_id", "episode"]),
+    "gaze_pulse_minute_correlation": (R.GAZE_PULSE_MINUTE_CORRELATION, ["recording_id"]),
 }
 
 SMALL_BLOCKS = WorkloadConfig(block_rows=64, time_block_s=600)
