@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT, WorkloadConfig
-from pulseframe.functions.columns import seconds_between, truncate
+from pulseframe.functions.columns import epoch_seconds, seconds_between, truncate
 from pulseframe.operators.blocks import (
     interval_buckets,
     next_match,
+    previous_row,
     running_total,
     spread_to_blocks,
 )
@@ -221,3 +222,40 @@ def hourly_vitals_rollup(valid: DataFrame, cfg: WorkloadConfig = DEFAULT) -> Dat
         F.avg((F.col("spo2") < F.lit(cfg.hypoxemia_below)).cast("double")).alias("low_share"),
     )
 
+
+
+def episode_timeline(
+    hypox_eps: DataFrame, pulse_eps: DataFrame, detected: DataFrame, cfg: WorkloadConfig = DEFAULT
+) -> DataFrame:
+    """Hypoxemia and elevated-pulse episodes and detected periods of each recording, in time order.
+
+    Items are ordered by ``(start_ts, kind)``; one kind never has two items
+    starting together.  ``item`` numbers them from 1 and ``gap_s`` is the time
+    from the previous item's end to this item's start (negative when they
+    overlap, null for the first).  Numbering and the previous item are found
+    block-wise on the start's time bucket, so a recording with very many
+    episodes is spread over many tasks.
+    """
+    def items(df: DataFrame, kind: str, name: Column) -> DataFrame:
+        return df.select(KEY, F.lit(kind).alias("kind"), name.alias("name"), "start_ts", "end_ts")
+
+    all_items = (
+        items(hypox_eps, "hypoxemia", F.concat(F.lit("hypoxemia_"), F.col("episode").cast("string")))
+        .unionByName(
+            items(pulse_eps, "elevated_pulse", F.concat(F.lit("elevated_pulse_"), F.col("episode").cast("string")))
+        )
+        .unionByName(items(detected, "detected_period", F.col("period")))
+        .withColumn("_block", F.floor(epoch_seconds("start_ts") / F.lit(cfg.time_block_s)).cast("long"))
+    )
+    order = ["start_ts", "kind"]
+    numbered = running_total(all_items, [KEY], "_block", order, F.lit(1), "item")
+    with_prev = previous_row(numbered, [KEY], "_block", order, ["end_ts"])
+    return with_prev.select(
+        KEY,
+        F.col("item").cast("int").alias("item"),
+        "kind",
+        "name",
+        "start_ts",
+        "end_ts",
+        seconds_between("prev_end_ts", "start_ts").alias("gap_s"),
+    )

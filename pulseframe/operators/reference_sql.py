@@ -591,3 +591,20 @@ JOIN (SELECT recording_id, date_trunc('minute', ts) AS minute, avg(pulse_rate) A
 GROUP BY recording_id""",
     GAZE_STEPS,
 )
+
+EPISODE_TIMELINE = statement(
+    FEATURE_STEPS,
+    """SELECT recording_id,
+       CAST(row_number() OVER w AS INTEGER) AS item, kind, name, start_ts, end_ts,
+       date_diff('microsecond', lag(end_ts) OVER w, start_ts) / 1e6 AS gap_s
+FROM (
+  SELECT recording_id, 'hypoxemia' AS kind, 'hypoxemia_' || CAST(episode AS VARCHAR) AS name,
+         start_ts, end_ts FROM hyp
+  UNION ALL
+  SELECT recording_id, 'elevated_pulse', 'elevated_pulse_' || CAST(episode AS VARCHAR),
+         start_ts, end_ts FROM pul
+  UNION ALL
+  SELECT recording_id, 'detected_period', period, start_ts, end_ts FROM detected)
+WINDOW w AS (PARTITION BY recording_id ORDER BY start_ts, kind)""",
+    DETECTED_STEPS + ",\n" + HYPOXEMIA_STEPS + ",\n" + PULSE_STEPS,
+)

@@ -247,6 +247,17 @@ def episode_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.episode_recovery(workload(spark, folder).valid)
 
 
+def episode_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes of both kinds and detected periods of every recording as one ordered timeline."""
+    w = workload(spark, folder)
+    return episodes.episode_timeline(
+        episodes.hypoxemia_episodes(w.valid, w.cfg),
+        episodes.elevated_pulse_episodes(w.valid, w.cfg),
+        periods.detected_periods(w.features, w.cfg),
+        w.cfg,
+    )
+
+
 def time_in_range(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.time_in_range(workload(spark, folder).valid)
 

@@ -47,6 +47,7 @@ CASES = {
     "hypoxemia_episodes": (R.HYPOXEMIA_EPISODES, ["recording_id", "episode"]),
     "elevated_pulse_episodes": (R.ELEVATED_PULSE_EPISODES, ["recording_id", "episode"]),
     "episode_recovery": (R.EPISODE_RECOVERY, ["recording_id", "episode"]),
+    "episode_timeline": (R.EPISODE_TIMELINE, ["recording_id", "item"]),
     "pulse_episode_overlap": (R.PULSE_EPISODE_OVERLAP, ["recording_id", "episode"]),
     "overlap_session_summary": (R.OVERLAP_SESSION_SUMMARY, ["recording_id"]),
     "time_in_range": (R.TIME_IN_RANGE, ["recording_id"]),
