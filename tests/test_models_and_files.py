@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.config import WorkloadConfig
-from pulseframe.operators import reference_sql as R
+from pulseframe.operators import sql_definitions as R
 from pulseframe.operators.smoothing import lowess_smooth
 from pulseframe.plans import jobs
 from pulseframe.sources import landing

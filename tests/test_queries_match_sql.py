@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from pulseframe.config import WorkloadConfig
-from pulseframe.operators import reference_sql as R
+from pulseframe.operators import sql_definitions as R
 from pulseframe.plans import jobs
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
