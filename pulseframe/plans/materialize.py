@@ -1,30 +1,50 @@
-"""Cutting lineage between stages of iterative or widely reused results."""
+"""Staged tables: cutting lineage between stages of iterative or widely reused results."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+# folders of the tables that this process has staged and not yet released
+_staged: list[str] = []
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table under the session's checkpoint folder and read it back.
-
-    Iterative jobs call this between rounds so that plans do not grow and a
-    lost executor recomputes one round, not all of them.  The folder is the
-    one the cluster names in ``spark.checkpoint.dir``, so the staged table
-    survives the loss of any executor.  Parquet keeps later reads cheap:
-    a job that needs six of forty columns reads only those six, and filters
-    reach the scan.  Without a checkpoint folder the result is cached instead
-    (memory, spilling to disk).  Each block primitive reads its input twice
-    (rows and block table), so staging the big intermediate results also
-    keeps plans from doubling at every step.
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def staging_path(spark: SparkSession) -> str:
+    """A new folder under the one that the session names in ``spark.checkpoint.dir``.
+
+    That folder is shared by the whole cluster, so what is written there
+    survives the loss of any executor.  The new one is deleted by
+    :func:`release`, at the latest when the session's JVM ends.
     """
-    spark = df.sparkSession
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{root.rstrip('/')}/staged/{uuid.uuid4().hex}"
+    files, target = _file_system(spark, path)
+    files.deleteOnExit(target)
+    _staged.append(path)
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a staged Parquet table and read it back.
+
+    Plans stop growing there, a lost executor recomputes only what came
+    after, and later reads take only the columns and rows they need.
+    """
+    path = staging_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release(spark: SparkSession) -> None:
+    """Delete every table staged so far; call it once the results built on them are written."""
+    while _staged:
+        files, target = _file_system(spark, _staged.pop())
+        files.delete(target, True)
