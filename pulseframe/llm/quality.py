@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.llm.text import HAS_WORD, packed, unpacked, whole_text, words
+from pulseframe.plans.materialize import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -153,6 +154,11 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
+    """The rows of ``docs`` that pass, with all their columns.
+
+    The verdicts are staged beside the rows: a filter over the measures themselves
+    would be moved below them, and compute them anew for each threshold.
+    """
     rows = measures(packed(docs).withColumn("text", F.col("row.text")), "text")
-    return unpacked(rows.filter(~base_failed() & verdict(rules)))
+    judged = materialize(rows.select("row", (~base_failed() & verdict(rules)).alias("kept")))
+    return unpacked(judged.filter("kept"))
