@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ class WorkloadConfig:
     # clustering
     max_clusters: int = 3
     rows_per_cluster: int = 100
-    kmeans_iterations: int = 20
+    # k-means runs until nothing moves; more rounds than this are an error
+    kmeans_rounds: int = 1000
     # smoothing
     lowess_frac: float = 0.05
     lowess_iterations: int = 3
@@ -56,7 +57,6 @@ class WorkloadConfig:
     block_rows: int = 250_000
     # recordings with fewer kept samples than this get status 'short'
     short_below: int = 60
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if self.block_rows < max(self.windows) + 1:

@@ -67,8 +67,8 @@ def validate_recordings(
 
     ``flags`` is the output of :func:`pulseframe.operators.outliers.outlier_flags`.
     Status is ``empty`` with no kept sample, ``short`` when too few kept samples
-    remain for a load index, else ``ok``.  With ``strict`` the job fails when
-    any recording is empty.
+    remain for a load index, else ``ok``.  With ``strict`` the job fails and
+    names every empty recording, if there are any.
     """
     flag_counts = flags.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("valid"),
@@ -94,7 +94,7 @@ def validate_recordings(
         )
     )
     if strict:
-        empty = out.filter(F.col("status") == "empty").select(KEY).limit(20).collect()
+        empty = out.filter(F.col("status") == "empty").select(KEY).orderBy(KEY).collect()
         if empty:
             ids = ", ".join(str(r[KEY]) for r in empty)
             raise ValueError(f"recordings with no kept samples: {ids}")

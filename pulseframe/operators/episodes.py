@@ -247,7 +247,7 @@ def episode_timeline(
         .unionByName(items(detected, "detected_period", F.col("period")))
         .withColumn("_block", F.floor(epoch_seconds("start_ts") / F.lit(cfg.time_block_s)).cast("long"))
     )
-    order = ["start_ts", "kind"]
+    order = ["start_ts", "kind", "end_ts", "name"]
     numbered = running_total(all_items, [KEY], "_block", order, F.lit(1), "item")
     with_prev = previous_row(numbered, [KEY], "_block", order, ["end_ts"])
     return with_prev.select(

@@ -199,7 +199,9 @@ def finish_features(feats: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFram
     wide = spread_to_blocks(feats, [KEY], "kblock", agg)
     out = {}
     for c, z in ZSCORE_COLUMNS.items():
-        out[z] = F.abs(F.try_divide(F.col(c) - F.col(f"{c}__mean"), F.col(f"{c}__sd")))
+        # the deviation of a constant signal may come out as a rounding error instead of zero
+        varies = F.col(f"{c}__lo") != F.col(f"{c}__hi")
+        out[z] = F.when(varies, F.abs(F.try_divide(F.col(c) - F.col(f"{c}__mean"), F.col(f"{c}__sd"))))
     for c in SCALED_COLUMNS:
         lo, hi = F.col(f"{c}__lo"), F.col(f"{c}__hi")
         out[f"{c}_scaled"] = F.when(F.col(c).isNull(), None).when(hi == lo, 0.0).otherwise(

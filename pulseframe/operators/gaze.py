@@ -19,6 +19,7 @@ from pulseframe.config import DEFAULT, WorkloadConfig
 from pulseframe.functions.columns import epoch_seconds, micros_between, seconds_between, truncate
 from pulseframe.operators.blocks import previous_row
 from pulseframe.operators.episodes import rows_in_intervals
+from pulseframe.operators.stats import pearson
 
 KEY = "recording_id"
 FIXATION_PX = 50.0
@@ -176,8 +177,7 @@ def gaze_validity(gaze: DataFrame) -> DataFrame:
 def _pearson(a: str, b: str):
     """Sample Pearson r over rows where both are present; null under two pairs or a constant side."""
     both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return pearson(F.when(both, F.col(a)), F.when(both, F.col(b)))
 
 
 def gaze_vitals_correlation(gaze_minutes: DataFrame, valid: DataFrame) -> DataFrame:

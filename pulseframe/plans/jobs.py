@@ -22,6 +22,7 @@ from pulseframe.operators import (
     quality,
     stats,
 )
+from pulseframe.plans.materialize import shared_folder
 from pulseframe.plans.workload import Workload
 from pulseframe.sources import tables
 
@@ -43,6 +44,11 @@ def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
     return workload(spark, folder).status()
 
 
+def recording_status_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The status of every recording; fails, naming them, if any has no kept sample."""
+    return workload(spark, folder).status(strict=True)
+
+
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
     return workload(spark, folder).fences
 
@@ -390,7 +396,7 @@ def cognitive_workload_features(spark: SparkSession, folder: str) -> DataFrame:
     return (
         feats.join(clusters, "sample_id", "left")
         .join(smooth, "sample_id", "left")
-        .drop("kblock", "pulse_diff")
+        .drop("kblock", "pulse_diff", "hour", "minute", "second")
     )
 
 
@@ -435,16 +441,24 @@ def chart_series(spark: SparkSession, folder: str) -> DataFrame:
 # --- files ------------------------------------------------------------------------------------
 
 
-def ingest_vital_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_vital_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the vitals table, quarantine and file status, and list every data line as typed."""
     from pulseframe.sources.landing import ingest_vital_files as ingest
+    from pulseframe.sources.landing import write_ingested_vitals
 
-    return ingest(tables.landing_lines(spark, folder))
+    lines = tables.landing_lines(spark, folder)
+    write_ingested_vitals(lines, out_dir or f"{shared_folder(spark)}/ingest_vital_files")
+    return ingest(lines)
 
 
-def ingest_gaze_files(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_gaze_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the gaze table and file status, and list every data line as typed."""
     from pulseframe.sources.landing import ingest_gaze_files as ingest
+    from pulseframe.sources.landing import write_ingested_gaze
 
-    return ingest(tables.landing_lines(spark, folder)).select(
+    lines = tables.landing_lines(spark, folder)
+    write_ingested_gaze(lines, out_dir or f"{shared_folder(spark)}/ingest_gaze_files")
+    return ingest(lines).select(
         "file_path", "line_no", KEY, "ts", "frame_number", "left_pupil_size", "right_pupil_size"
     )
 
@@ -458,9 +472,8 @@ def export_recording_csv(spark: SparkSession, folder: str, out_dir: str | None =
     from pulseframe.sources.export import rows_written, write_recording_csv
 
     if out_dir is None:
-        root = spark.sparkContext.getCheckpointDir()
-        if not root:
-            raise ValueError("pass out_dir or set spark.checkpoint.dir")
-        out_dir = root.rstrip("/") + "/export_recording_csv"
-    write_recording_csv(workload(spark, folder).valid, out_dir)
-    return rows_written(spark, out_dir)
+        out_dir = f"{shared_folder(spark)}/export_recording_csv"
+    valid = workload(spark, folder).valid
+    write_recording_csv(valid, out_dir)
+    # the folder may hold recordings of earlier exports
+    return rows_written(spark, out_dir).join(valid.select(KEY).distinct(), KEY, "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,20 @@ def _file_system(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
+
+    A session on one machine may do without the setting and gets a temporary
+    folder; on a cluster that folder would not be shared, so it must be set.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pulseframe-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
 def staging_path(spark: SparkSession) -> str:
     """A new folder under the one that the session names in ``spark.checkpoint.dir``.
 
@@ -22,10 +37,7 @@ def staging_path(spark: SparkSession) -> str:
     survives the loss of any executor.  The new one is deleted by
     :func:`release`, at the latest when the session's JVM ends.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    path = f"{root.rstrip('/')}/staged/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/staged/{uuid.uuid4().hex}"
     files, target = _file_system(spark, path)
     files.deleteOnExit(target)
     _staged.append(path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,22 +45,21 @@ class AlertLog:
     def __call__(self, now: DataFrame, before: DataFrame | None, batch_id: int) -> None:
         spark = now.sparkSession
         path = f"{self.log_dir}/batch_id={batch_id}"
-        if _exists(spark, path):
+        if _exists(spark, f"{path}/_SUCCESS"):  # without it, the log was cut off and is written again
             return
-        key = [KEY, "episode"]
+        values = [c for c in ALERT_COLUMNS if c not in (KEY, "episode")]
         if before is None:
             events = now.withColumn("event", F.lit("alert"))
         else:
-            old = before.select(*[F.col(c).alias(f"old_{c}") if c not in key else F.col(c) for c in ALERT_COLUMNS])
-            joined = now.join(old, key, "left")
-            changed = F.lit(False)
-            for c in ALERT_COLUMNS:
-                if c not in key:
-                    changed = changed | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
-            events = joined.select(
-                *ALERT_COLUMNS,
-                F.when(F.col("old_start_ts").isNull(), "alert").when(changed, "revision").alias("event"),
-            ).filter(F.col("event").isNotNull())
+            # a late episode renumbers those after it, so episodes are the same if their times overlap
+            old = before.select(*[F.col(c).alias(f"old_{c}") for c in (KEY, *values)])
+            overlap = (F.col(KEY) == F.col(f"old_{KEY}")) & (F.col("start_ts") <= F.col("old_end_ts")) & (F.col("old_start_ts") <= F.col("end_ts"))
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in values])
+            matched = now.join(old, overlap, "left").groupBy(*ALERT_COLUMNS).agg(
+                F.count(f"old_{KEY}").alias("known"), F.max(same).alias("same")
+            )
+            event = F.when(F.col("known") == 0, "alert").when(~F.col("same"), "revision")
+            events = matched.select(*ALERT_COLUMNS, event.alias("event")).filter(F.col("event").isNotNull())
         events.write.mode("overwrite").parquet(path)
 
 

@@ -91,6 +91,11 @@ def start_minute_vitals(
     return queries
 
 
+def rows_behind_watermark(query: StreamingQuery) -> int:
+    """On-time rows that the recent batches dropped; any means the feed is out of order."""
+    return sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+
+
 # DuckDB statement of the final result: windows of counted valid samples
 MINUTE_VITALS_SQL = """
 WITH d AS (

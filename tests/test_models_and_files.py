@@ -151,8 +151,9 @@ def test_recording_clusters_cover_every_kept_sample(spark, folder, small_blocks)
     for rec, g in got.groupby("recording_id"):
         k = None if n[rec] < 2 else min(3, max(1, n[rec] // 100))
         has = g["cluster"].notna()
-        # a sample missing a scaled feature gets no cluster
-        assert set(g.loc[has, "sample_id"]) == (set(g["sample_id"]) & complete if k else set())
+        # a sample missing a scaled feature gets no cluster, unless there is only one
+        clustered = {None: set(), 1: set(g["sample_id"])}.get(k, set(g["sample_id"]) & complete)
+        assert set(g.loc[has, "sample_id"]) == clustered
         assert set(g.loc[has, "cluster"].astype(int)) <= set(range(k or 0))
 
 
@@ -279,6 +280,41 @@ def test_ingest_writes_are_idempotent_and_strict_mode_names_columns(spark, tmp_o
     }
     with pytest.raises(ValueError, match="pulse_rate"):
         landing.write_ingested_vitals(lines, tmp_out, strict=True)
+    # a later upload for the same recording adds to it
+    later = [("in/rec_7/vitals_c.csv", 1, "timestamp,SpO2,pulse_rate"), ("in/rec_7/vitals_c.csv", 2, "2024-01-02 10:00:00,95,70")]
+    landing.write_ingested_vitals(spark.createDataFrame(later, lines.schema), tmp_out)
+    vitals = spark.read.parquet(paths["vitals"]).collect()
+    assert sorted((r.recording_id, r.spo2) for r in vitals) == [(7, 95.0), (7, 97.0)]
+    assert spark.read.parquet(paths["status"]).count() == 3
+
+
+def test_a_number_too_large_for_its_column_becomes_null(spark, tmp_out):
+    # made-up upload with one oversized pixel position
+    values = {c: "1" for c in landing.GAZE_COLUMNS} | {"timestamp": "2024-01-01 10:00:00.5", "left_eye_x": "99999999999"}
+    rows = [("in/rec_7/eye_tracking_data_a.csv", 1, ",".join(values)), ("in/rec_7/eye_tracking_data_a.csv", 2, ",".join(values.values()))]
+    paths = landing.write_ingested_gaze(spark.createDataFrame(rows, "file_path string, line_no int, line string"), tmp_out)
+    row = spark.read.parquet(paths["gaze"]).first()
+    assert (row.left_eye_x, row.left_eye_y, row.recording_id) == (None, 1, 7)
+
+
+def test_a_constant_signal_has_no_correlation(spark):
+    from pulseframe.operators.stats import pearson
+
+    # 0.1 summed over several tasks leaves a tiny deviation
+    rows = spark.range(0, 1000, 1, 7).select(F.when(F.col("id") % 3 > 0, F.lit(0.1)).alias("a"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("b"))
+    assert rows.agg(pearson(F.col("a"), F.col("b"))).first()[0] is None
+    assert abs(rows.agg(pearson(F.col("b"), F.col("b"))).first()[0] - 1) < 1e-9
+
+
+def test_strict_validation_names_every_empty_recording(spark):
+    from pulseframe.plans.workload import Workload
+
+    # made-up samples: 30 recordings without a usable one
+    rows = [(i, i, None, 97.0, 80.0) for i in range(100, 130)]
+    samples = spark.createDataFrame(rows, "sample_id long, recording_id long, ts timestamp_ntz, spo2 double, pulse_rate double")
+    with pytest.raises(ValueError) as error:
+        Workload(samples).status(strict=True)
+    assert all(str(i) in str(error.value) for i in range(100, 130))
 
 
 # --- export ------------------------------------------------------------------------
