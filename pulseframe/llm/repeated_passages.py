@@ -2,7 +2,7 @@
 
 A byte goes if some 100-byte string over it also starts earlier.  Comparing all
 such strings would sort every suffix of the corpus, so it is parsed first.  A
-rolling hash over 16 bytes picks a trigger in every 100-byte string, and the
+rolling hash over 48 bytes picks a trigger in every 100-byte string, and the
 strings that share a trigger form a phrase: equal strings always pick the
 same trigger, so they can only lie in phrases with equal trigger bytes.
 
@@ -28,32 +28,35 @@ from pulseframe.llm.text import whole_text
 from pulseframe.plans.materialize import materialize
 
 LENGTH = 100
-TRIGGER_BYTES = 16
+# long enough that texts rarely share a trigger by chance
+TRIGGER_BYTES = 48
 SLICE_BYTES = 4 << 20
 
 _BYTE_HASH = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
-_FACTORS = {1: 0x9E3779B97F4A7C15, 2: 0xC2B2AE3D27D4EB4F, 4: 0x165667B19E3779F9, 8: 0xD6E8FEB86659FD93}
+_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
 def _trigger_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash for the 16 bytes from each position on."""
-    h = _BYTE_HASH[data]
-    for width, factor in _FACTORS.items():
-        h = h[:-width] * np.uint64(factor) + h[width:]
+    """A hash for the ``TRIGGER_BYTES`` bytes from each position on, from those of ever longer parts."""
+    h, have = _BYTE_HASH[data], 1
+    for factor in _FACTORS:
+        step = min(have, TRIGGER_BYTES - have)
+        h = h[:-step] * np.uint64(factor) + h[step:]
         h ^= h >> np.uint64(29)
+        have += step
     return h
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The position of the smallest of ``width`` values from each position on, the first of equals."""
-    least, where, have = values, np.arange(len(values), dtype=np.int32), 1
+def _least(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The position of the smallest of ``width`` hashes from each position on, the first of equals."""
+    # the upper half of a hash with its position below it: one minimum finds both
+    low = np.uint64(0xFFFFFFFF)
+    least, have = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
     while have < width:
         step = min(have, width - have)
-        right = least[step:] < least[:-step]
-        where = np.where(right, where[step:], where[:-step])
-        least = np.minimum(least[step:], least[:-step])
+        least = np.minimum(least[:-step], least[step:])
         have += step
-    return where
+    return (least & low).astype(np.int64)
 
 
 def phrases(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -65,7 +68,7 @@ def phrases(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return tuple(np.empty(0, np.int64) for _ in range(5))
     hashes = _trigger_hashes(data)
-    trigger = _least((hashes >> np.uint64(32)).astype(np.uint32), LENGTH - TRIGGER_BYTES + 1)
+    trigger = _least(hashes, LENGTH - TRIGGER_BYTES + 1)
     edge = np.zeros(len(trigger) + 1, np.int32)  # strings must lie within one text
     whole = np.flatnonzero(np.diff(bounds) >= LENGTH)
     edge[bounds[whole]] += 1
