@@ -17,6 +17,11 @@ _VISIBLE = np.ones(256, bool)
 _VISIBLE[[*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
+def starts_apart(piece: bytes) -> bool:
+    """Whether a text may be cut before this piece, whatever stands there."""
+    return len(piece) > 1 and piece[0] == 32 and bool(_VISIBLE[piece[1]])
+
+
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces of a binary array, and the number of pieces before each text and in all."""
     texts = pa.concat_arrays([texts]) if texts.offset == 0 else pa.array(texts.to_pylist(), pa.binary())

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulseframe.llm.pieces import encode_texts
+from pulseframe.llm.pieces import encode_texts, starts_apart
 from pulseframe.llm.text import whole_text
 
 BLOCK_IDS = 65_536
 ID_BYTES = 4
 KEPT_PIECES = 1_000_000
+JOINED_PIECES = 1_000
 CHUNK_SCHEMA = "part int, start bigint, n_ids bigint, doc_ids array<bigint>, sizes array<bigint>, planes array<binary>"
 
 
@@ -48,22 +49,37 @@ def restore_ids(planes: list[bytes]) -> np.ndarray:
 
 
 class PieceEncoder:
-    """A byte-level tokenizer that remembers the pieces it has encoded."""
+    """A byte-level tokenizer that remembers the pieces it has encoded.
+
+    Fresh pieces are joined to long texts, as a call for each would cost more
+    than its encoding.  Tokens never reach over the start of a piece, so the
+    lengths of the tokens tell which piece each belongs to.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.sizes[number] = len(token)  # a character of a token's name stands for one byte
         self.known: dict[bytes, list[int]] = {}
 
+    def _encode(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
     def __call__(self, pieces: list[bytes]) -> list[list[int]]:
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
         known = self.known
         fresh = [p for p in pieces if p not in known]
-        for i in range(0, len(fresh), 10_000):
-            part = fresh[i : i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
-            known.update(zip(part, (e.ids for e in encoded)))
+        joined = [p for p in fresh if starts_apart(p)]
+        known.update((p, self._encode(p)) for p in fresh if not starts_apart(p))
+        for i in range(0, len(joined), JOINED_PIECES):
+            part = joined[i : i + JOINED_PIECES]
+            ids = self._encode(b"".join(part))
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p) for p in part])) + 1
+            known.update((p, ids[a:b]) for p, a, b in zip(part, [0, *ends.tolist()], ends.tolist()))
         return [known[p] for p in pieces]
 
 
