@@ -30,7 +30,7 @@ from pulseframe.plans.materialize import materialize
 LENGTH = 100
 # long enough that texts rarely share a trigger by chance
 TRIGGER_BYTES = 48
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 128 << 10  # the arrays made from a slice fit in a processor's cache
 
 _BYTE_HASH = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
@@ -142,7 +142,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     parse = texts.mapInArrow(_parsed, "doc_id bigint, first int, last int, trigger bigint, phrase bigint")
-    met_again = parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trigger")
+    # staged, as Spark splits a frequent trigger only in a join of plain tables
+    met_again = materialize(parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trigger"))
     parse = materialize(parse.join(met_again, "trigger"))
 
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "first")
