@@ -159,7 +159,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     strings = materialize(
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", "text", "wanted").mapInArrow(_strings, "doc_id bigint, first int, string bigint")
     )
-    earliest = strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    earliest = materialize(strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     single = strings.join(earliest, "string").filter(place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last"))
 
     repeats = whole.union(single).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
