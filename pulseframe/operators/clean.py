@@ -24,17 +24,24 @@ def time_block(ts: str, cfg: WorkloadConfig) -> object:
     return F.floor(epoch_seconds(ts) / F.lit(cfg.time_block_s)).cast("long")
 
 
-def valid_samples(samples: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
-    """V: one row per valid sample with its ``position`` and time bucket ``tblock``.
+def distinct_valid_samples(samples: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
+    """One row per valid sample with its time bucket ``tblock``.
 
-    The rows are hash-partitioned on ``(recording_id, tblock)`` once; the
-    de-duplication and the ranking reuse that partitioning.
+    The rows are hash-partitioned on ``(recording_id, tblock)``.
     """
     rows = samples.select("sample_id", KEY, "ts", "spo2", "pulse_rate").filter(
         F.col("ts").isNotNull() & finite("spo2") & finite("pulse_rate")
     )
     rows = rows.withColumn("tblock", time_block("ts", cfg))
-    rows = rows.repartition(KEY, "tblock").dropDuplicates([KEY, "tblock", "sample_id"])
+    return rows.repartition(KEY, "tblock").dropDuplicates([KEY, "tblock", "sample_id"])
+
+
+def valid_samples(samples: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
+    """V: one row per valid sample with its ``position`` and time bucket ``tblock``.
+
+    The ranking reuses the partitioning of the de-duplication.
+    """
+    rows = distinct_valid_samples(samples, cfg)
     ranked = running_total(rows, [KEY], "tblock", ORDER, F.lit(1), "position")
     return ranked.withColumn("position", F.col("position").cast("int"))
 

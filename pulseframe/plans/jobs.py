@@ -50,11 +50,11 @@ def recording_status_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
-    return workload(spark, folder).fences
+    return outliers.iqr_fences(workload(spark, folder).unranked)
 
 
 def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
-    return outliers.approx_iqr_fences(workload(spark, folder).valid)
+    return outliers.approx_iqr_fences(workload(spark, folder).unranked)
 
 
 def outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +265,7 @@ def episode_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_in_range(spark: SparkSession, folder: str) -> DataFrame:
-    return episodes.time_in_range(workload(spark, folder).valid)
+    return episodes.time_in_range(workload(spark, folder).unranked)
 
 
 def session_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +273,7 @@ def session_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_vitals_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return episodes.hourly_vitals_rollup(workload(spark, folder).valid)
+    return episodes.hourly_vitals_rollup(workload(spark, folder).unranked)
 
 
 # --- feed quality -------------------------------------------------------------------------
@@ -314,7 +314,7 @@ def subject_episode_burden(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_site_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.approx_site_percentiles(
-        workload(spark, folder).valid, tables.recordings(spark, folder)
+        workload(spark, folder).unranked, tables.recordings(spark, folder)
     )
 
 
@@ -335,7 +335,7 @@ def gaze_pulse_minute_correlation(spark: SparkSession, folder: str) -> DataFrame
     """Per recording, the correlation of minute pupil dilation and fixation share with minute vitals."""
     w = workload(spark, folder)
     minutes = gaze.gaze_metrics(gaze.frame_steps(tables.gaze_frames(spark, folder), w.cfg))
-    return gaze.gaze_vitals_correlation(minutes, w.valid)
+    return gaze.gaze_vitals_correlation(minutes, w.unranked)
 
 
 def gaze_frame_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,6 +415,7 @@ def recording_reports(spark: SparkSession, folder: str) -> DataFrame:
     lines = reports.report_lines(
         w.status(),
         stats.summary_statistics(feats),
+        w.events,
         reports.earliest_events(w.events, 5, w.cfg),
         clusters,
         summary,

@@ -26,6 +26,11 @@ class Workload:
         self.samples = samples
         self.cfg = cfg
 
+    @cached_property
+    def unranked(self) -> DataFrame:
+        """Valid samples without their position; not staged, for jobs that aggregate them once."""
+        return clean.distinct_valid_samples(self.samples, self.cfg)
+
     @cached_property
     def valid(self) -> DataFrame:
         """Valid samples with ``position`` and time bucket ``tblock`` (staged)."""

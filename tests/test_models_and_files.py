@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulseframe.config import WorkloadConfig
 from pulseframe.operators import sql_definitions as R
 from pulseframe.operators.smoothing import lowess_smooth
-from pulseframe.plans import jobs
+from pulseframe.plans import jobs, reports
 from pulseframe.sources import landing
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -343,15 +343,47 @@ def test_export_round_trip_gives_valid_samples(spark, folder, tmp_out, small_blo
 
 
 def test_reports_have_every_section(spark, folder, small_blocks):
-    reports = jobs.recording_reports(spark, folder).toPandas()
+    written = jobs.recording_reports(spark, folder).toPandas()
     status = duck(folder).execute(R.VALIDATE_RECORDINGS).df()
-    assert sorted(reports["recording_id"]) == sorted(status.loc[status.valid > 0, "recording_id"])
-    for text in reports["report"]:
+    assert sorted(written["recording_id"]) == sorted(status.loc[status.valid > 0, "recording_id"])
+    for text in written["report"]:
         for heading in ("# Cognitive workload report", "## Summary statistics", "## Outliers",
                         "## Workload events", "## Clusters", "## Critical periods"):
             assert heading in text
 
 
+def test_report_names_the_total_of_events_not_of_those_shown(spark):
+    recs = spark.createDataFrame([(1, 900, 10, 890)], "recording_id int, valid long, outliers long, kept long")
+    events = spark.createDataFrame([(1,)] * 7, "recording_id int")
+    first = spark.createDataFrame([(1, 1, 5, "t", 2.0, "High")], "recording_id int, rank int, sample_id int, ts string, cognitive_load_zscore double, workload_level string")
+    summary = spark.createDataFrame([], "recording_id int, feature string, count long, mean double, std double, min double, p50 double, max double")
+    clusters = spark.createDataFrame([(1, 0, 890, 70.0, 96.0, 1.0, 0.5)], "recording_id int, cluster int, samples long, pulse_rate double, spo2 double, hrv double, cognitive_load_index double")
+    members = spark.createDataFrame([], "recording_id int, period string, kind string, samples long, first_ts string, last_ts string")
+    lines = reports.report_lines(recs, summary, events, first, clusters, members)
+    text = reports.assemble_reports(lines).first()["report"]
+    assert "Total events: 7." in text and "Number of clusters: 1." in text
+
+
+def test_chart_points(spark):
+    columns = "recording_id int, sample_id int, ts int, spo2 double, pulse_rate double, pulse_rate_mean_30 double, cognitive_load_index double, cognitive_load_zscore double, workload_level string"
+    features = spark.createDataFrame([(1, 1, 10, 95.0, 70.0, 71.0, 0.5, 0.1, "Normal"), (1, 2, 20, 90.0, 99.0, 72.0, None, 2.6, "Critical")], columns)
+    smooth = spark.createDataFrame([(1, 1, 94.0), (1, 2, 91.0)], "recording_id int, sample_id int, spo2_smooth double")
+    clusters = spark.createDataFrame([(1, 0)], "sample_id int, cluster int")
+    members = spark.createDataFrame([(1, "P1", 2, 20)], "recording_id int, period string, sample_id int, ts int")
+    got = sorted(tuple(r)[1:] for r in reports.chart_series(features, smooth, clusters, members).collect())
+    assert got == sorted([
+        ("spo2", "raw", 10, 95.0), ("spo2", "raw", 20, 90.0),
+        ("spo2", "smoothed", 10, 94.0), ("spo2", "smoothed", 20, 91.0),
+        ("pulse", "pulse_rate", 10, 70.0), ("pulse", "pulse_rate", 20, 99.0),
+        ("pulse", "pulse_rate_mean_30", 10, 71.0), ("pulse", "pulse_rate_mean_30", 20, 72.0),
+        ("pulse", "workload_event", 20, 99.0),
+        ("load", "cognitive_load_index", 10, 0.5), ("load", "cognitive_load_index", 20, None),
+        ("load", "critical", 20, None),
+        ("clusters", "cluster_0_pulse_rate", 10, 70.0), ("clusters", "cluster_0_spo2", 10, 95.0),
+        ("period:P1", "spo2", 20, 90.0), ("period:P1", "pulse_rate", 20, 99.0),
+    ])
+
+
 def test_feature_table_has_one_row_per_kept_sample(spark, folder, small_blocks):
     got = jobs.cognitive_workload_features(spark, folder)
     kept = duck(folder).execute(R.KEPT_SAMPLES).df()
