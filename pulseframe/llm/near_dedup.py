@@ -131,7 +131,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = prints.join(linked, prints["print"] == linked["node"], "left").select(
         "doc_id", "print", F.coalesce("component", "print").alias("component")
     )
-    first = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # staged, as Spark splits a large group only in a join with a plain table
+    first = materialize(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return placed.join(first, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
