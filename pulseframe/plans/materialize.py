@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # folders of the tables that this process has staged and not yet released
 _staged: list[str] = []
+# makes Spark delete a query's shuffle files when the query ends
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -48,11 +50,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a staged Parquet table and read it back.
 
     Plans stop growing there, a lost executor recomputes only what came
-    after, and later reads take only the columns and rows they need.
+    after, and later reads take only the columns and rows they need.  The
+    table replaces the shuffle files it was made from, so those are deleted.
     """
-    path = staging_path(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = staging_path(spark), spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def release(spark: SparkSession) -> None:
