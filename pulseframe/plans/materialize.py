@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# folders of the tables that this process has staged and not yet released
-_staged: list[str] = []
+# the tables that this process has staged and not yet deleted, by folder
+_staged: dict[str, DataFrame | None] = {}
 # makes Spark delete a query's shuffle files when the query ends
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -42,7 +42,7 @@ def staging_path(spark: SparkSession) -> str:
     path = f"{shared_folder(spark)}/staged/{uuid.uuid4().hex}"
     files, target = _file_system(spark, path)
     files.deleteOnExit(target)
-    _staged.append(path)
+    _staged[path] = None
     return path
 
 
@@ -60,11 +60,19 @@ def materialize(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    _staged[path] = spark.read.schema(df.schema).parquet(path)
+    return _staged[path]
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete staged tables early, once all that is built on them is staged itself."""
+    for path in [p for p, staged in _staged.items() if any(staged is t for t in tables)]:
+        files, target = _file_system(_staged.pop(path).sparkSession, path)
+        files.delete(target, True)
 
 
 def release(spark: SparkSession) -> None:
     """Delete every table staged so far; call it once the results built on them are written."""
     while _staged:
-        files, target = _file_system(spark, _staged.pop())
+        files, target = _file_system(spark, _staged.popitem()[0])
         files.delete(target, True)
