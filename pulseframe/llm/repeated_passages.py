@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.llm.text import whole_text
-from pulseframe.plans.materialize import materialize
+from pulseframe.plans.materialize import discard, materialize
 
 LENGTH = 100
 # long enough that texts rarely share a trigger by chance
@@ -145,12 +145,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     # staged, as Spark splits a frequent trigger only in a join of plain tables
     met_again = materialize(parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trigger"))
     parse = materialize(parse.join(met_again, "trigger"))
+    discard(met_again)
 
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "first")
     dictionary = materialize(parse.groupBy("trigger", "phrase").agg(F.min(F.struct(place.alias("place"), "last")).alias("at"), F.count(F.lit(1)).alias("n")))
     # every later place of a phrase repeats all its strings
     repeated = dictionary.filter("n > 1").select("trigger", "phrase", F.col("at.place").alias("earliest"))
-    whole = parse.join(repeated, ["trigger", "phrase"]).filter(place != F.col("earliest")).select("doc_id", "first", "last")
+    whole = materialize(parse.join(repeated, ["trigger", "phrase"]).filter(place != F.col("earliest")).select("doc_id", "first", "last"))
+    discard(parse)
 
     # strings of phrases that share a trigger with another phrase
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).filter("phrases > 1").select("trigger")
@@ -159,8 +161,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     strings = materialize(
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", "text", "wanted").mapInArrow(_strings, "doc_id bigint, first int, string bigint")
     )
+    discard(dictionary)
     earliest = materialize(strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    single = strings.join(earliest, "string").filter(place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last"))
+    single = materialize(strings.join(earliest, "string").filter(place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last")))
+    discard(strings, earliest)
 
     repeats = whole.union(single).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
     return (
