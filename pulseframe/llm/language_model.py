@@ -3,8 +3,11 @@
 The filter holds the count of each pair of neighbouring words on a logarithmic
 scale: a pair of level q is entered q times, as (pair, 1) to (pair, q).  A
 reader probes level after level until one is missing, and knows the count up
-to a factor of two without any pair being stored.  The filter is built in
-parts, one task each, and then broadcast.
+to a factor of two without any pair being stored.  The filter lies in parts,
+whose number grows with the corpus.  It is never gathered in one place: each
+block of documents sends its distinct pairs to the parts that may hold them,
+and gets their levels back.  So every level is kept at every size, and the
+work grows in line with the corpus.
 
 A token's probability mixes the pair's share of its first word with the plain
 frequency of the token, so unseen pairs are never impossible.  Plain
@@ -31,9 +34,6 @@ HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 7, 2
 PAIR_WEIGHT = 0.4
 LEAST_LEVEL = 2  # pairs seen once tell little and are most of all pairs
 BITS_PER_ENTRY, PROBES = 10, 4
-# The broadcast never exceeds this.  A corpus with more pairs starts at a higher level:
-# rarer pairs then count as unseen, as with any count cutoff of an n-gram model.
-MAX_FILTER_BYTES = 512 << 20
 BLOCK_BYTES = 16 << 20
 
 
@@ -66,97 +66,79 @@ class _Tokens:
         return _mix(_mix(hashes, 1)[before] + hashes[self.codes], 2)
 
 
-def _places(pairs: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Bit numbers to set or probe; ``sizes`` is the number of bits of each pair's part."""
+def _places(pairs: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """Bit numbers to set or probe in a part of ``size`` bits."""
     for probe in range(PROBES):
-        yield _mix(pairs, 100 * level + probe + 3) % sizes
-
-
-def _pair_counts(shards: int):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, counts = np.unique(_Tokens(batch["text"]).pairs(), return_counts=True)
-            shard = (pairs >> np.uint64(32)) % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            # within a part, 32 bits tell pairs apart far better than the filter does
-            short = (pairs[order] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-            columns = [pa.array(np.arange(shards, dtype=np.int32))]
-            columns += [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(c)) for c in (short, counts[order].astype(np.int32))]
-            yield pa.record_batch(columns, ["shard", "pairs", "counts"])
+        yield _mix(pairs, 100 * level + probe + 3) % np.uint64(size)
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``values`` as one binary cell for each stretch between two bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _block_terms(parts: int):
+    """The distinct words and pairs of a block with their counts in its training texts.
+
+    Words have a row each; pairs have one for each part of the filter.
+    """
+
+    def counted(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        tokens = _Tokens(table["text"].combine_chunks())
+        training = np.repeat(~table["held_out"].to_numpy(), np.diff(tokens.bounds))
+        block = lambda n: pa.array(np.full(n, table["block"][0].as_py(), np.int32))
+        n_words = np.bincount(tokens.codes[training], minlength=len(tokens.words))
+        words = [block(len(n_words)), pa.array(tokens.words, pa.string()), pa.array(n_words, pa.int64())]
+
+        pairs, which = np.unique(tokens.pairs(), return_inverse=True)
+        n_pairs = np.bincount(which[training], minlength=len(pairs)).astype(np.int32)
+        # the upper half of a hash names the part, so sorted pairs lie part by part
+        part, starts = np.unique((pairs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+        bounds = np.append(starts, len(pairs))
+        # within a part, 32 bits tell pairs apart far better than the filter does
+        cells = [_cut(pairs.astype(np.uint32), bounds), _cut(n_pairs, bounds)]
+        rows = pa.table([block(len(part)), pa.array(part.astype(np.int32)), *cells], ["block", "part", "pairs", "counts"])
+        return pa.concat_tables([pa.table(words, ["block", "word", "n"]), rows], promote_options="default")
 
     return counted
 
 
-def _levels(table: pa.Table) -> pa.Table:
-    """The frequent pairs of one part with their levels, and the number of entries from each level up."""
-    pairs = np.concatenate([c.flatten().to_numpy() for c in table["pairs"].chunks])
-    counts = np.concatenate([c.flatten().to_numpy() for c in table["counts"].chunks])
+def _filter_part(table: pa.Table) -> pa.Table:
+    """One part of the filter, from its pairs in all blocks."""
+    pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint32)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
     distinct, which = np.unique(pairs, return_inverse=True)
-    levels = np.frexp(np.bincount(which, counts, len(distinct)))[1].astype(np.int8)  # 1, 2-3, 4-7, ...
-    keep = levels >= LEAST_LEVEL
-    entries = [int(levels[levels >= least].sum()) for least in range(64)]
-    row = [[table["shard"][0].as_py()], [distinct[keep].tobytes()], [levels[keep].tobytes()], [entries]]
-    return pa.table([pa.array(v, t) for v, t in zip(row, (pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())))], ["shard", "pairs", "levels", "entries"])
-
-
-def _filter_part(least: int):
-    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                pairs = np.frombuffer(row["pairs"], np.uint32).astype(np.uint64)
-                levels = np.frombuffer(row["levels"], np.int8)
-                size = max(64, row["entries"][least] * BITS_PER_ENTRY // 8 * 8)
-                bits = np.zeros(size, bool)
-                for level in range(1, int(levels.max(initial=0)) + 1):
-                    for place in _places(pairs[levels >= max(level, least)], level, np.uint64(size)):
-                        bits[place] = True
-                yield pa.record_batch([pa.array([row["shard"]], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["shard", "bits"])
-
-    return built
-
-
-class PairFilter:
-    """The parts of the filter side by side, to be probed for many pairs at once."""
-
-    def __init__(self, parts: list[bytes]) -> None:
-        self.bits = np.frombuffer(b"".join(parts), np.uint8)
-        self.sizes = np.array([8 * len(p) for p in parts], np.uint64)
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]]).astype(np.uint64)
-
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The middle of the range that each pair's count lies in; 0 if it isn't held."""
-        shard = (pairs >> np.uint64(32)) % np.uint64(len(self.sizes))
-        short, sizes, starts = pairs & np.uint64(0xFFFFFFFF), self.sizes[shard], self.starts[shard]
-        levels, left, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
-        while len(left):
-            level += 1
-            for probe in range(PROBES):
-                place = _mix(short[left], 100 * level + probe + 3) % sizes[left] + starts[left]
-                left = left[self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1]
-            levels[left] = level
-        return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
-
-
-def train_filter(texts: DataFrame, parts: int) -> list[bytes]:
-    """The filter over the pairs of all ``texts`` (column text), in ``parts`` parts."""
-    counted = texts.select("text").mapInArrow(_pair_counts(parts), "shard int, pairs array<int>, counts array<int>")
-    leveled = materialize(counted.groupBy("shard").applyInArrow(_levels, "shard int, pairs binary, levels binary, entries array<bigint>"))
-    totals = leveled.select(F.posexplode("entries").alias("least", "n")).groupBy("least").agg(F.sum("n").alias("n"))
-    fits = totals.filter((F.col("least") >= LEAST_LEVEL) & (F.col("n") * BITS_PER_ENTRY <= MAX_FILTER_BYTES * 8))
-    least = fits.agg(F.min("least")).first()[0] or LEAST_LEVEL
-    built = {r["shard"]: bytes(r["bits"]) for r in leveled.mapInArrow(_filter_part(least), "shard int, bits binary").collect()}
-    return [built.get(i, bytes(8)) for i in range(parts)]
-
-
-def _block_words(table: pa.Table) -> pa.Table:
-    """The distinct words of a block with their counts in its training texts."""
-    table = table.combine_chunks()
-    tokens = _Tokens(table["text"].combine_chunks())
-    training = np.repeat(~table["held_out"].to_numpy(), np.diff(tokens.bounds))
-    counts = np.bincount(tokens.codes[training], minlength=len(tokens.words))
-    block = pa.array(np.full(len(counts), table["block"][0].as_py(), np.int32))
-    return pa.table([block, pa.array(tokens.words, pa.string()), pa.array(counts, pa.int64())], ["block", "word", "n"])
+    distinct = distinct.astype(np.uint64)
+    levels = np.frexp(np.bincount(which, counts))[1]  # 1, 2-3, 4-7, ...; 0 for held-out texts alone
+    levels[levels < LEAST_LEVEL] = 0
+    bits = np.zeros(max(64, int(levels.sum()) * BITS_PER_ENTRY // 8 * 8), bool)
+    for level in range(1, int(levels.max()) + 1):
+        for place in _places(distinct[levels >= level], level, len(bits)):
+            bits[place] = True
+    return pa.table([table["part"][:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["part", "bits"])
+
+
+def _probe(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The level of each pair in one part of the filter; 0 if it isn't held."""
+    levels, left, level = np.zeros(len(pairs), np.int8), np.arange(len(pairs)), 0
+    while len(left):
+        level += 1
+        for probe in range(PROBES):
+            place = _mix(pairs[left], 100 * level + probe + 3) % np.uint64(8 * len(bits))
+            left = left[bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        levels[left] = level
+    return levels
+
+
+def _pair_levels(asked: pa.Table, part: pa.Table) -> pa.Table:
+    """The levels of the pairs that each block asks one part for, in the same order."""
+    cells = asked["pairs"].to_pylist()
+    pairs = np.frombuffer(b"".join(cells), np.uint32).astype(np.uint64)
+    levels = _probe(np.frombuffer(part["bits"][0].as_py(), np.uint8), pairs)
+    bounds = np.cumsum([0, *map(len, cells)]) // 4
+    return pa.table([asked["block"], asked["part"], _cut(levels, bounds)], ["block", "part", "levels"])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -177,26 +159,34 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), held_out(F.col("doc_id")).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
-    pair_filter = spark.sparkContext.broadcast(train_filter(texts.filter("not held_out"), blocks))
-
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    words = materialize(blocked.groupBy("block").applyInArrow(_block_words, "block int, word string, n bigint"))
+    schema = "block int, word string, n bigint, part int, pairs binary, counts binary"
+    terms = materialize(blocked.groupBy("block").applyInArrow(_block_terms(blocks), schema))
+    pairs = terms.filter("part is not null").select("block", "part", "pairs", "counts")
+    pair_filter = pairs.select("part", "pairs", "counts").groupBy("part").applyInArrow(_filter_part, "part int, bits binary")
+    asked = pairs.select("block", "part", "pairs").groupBy("part").cogroup(pair_filter.groupBy("part"))
+    levels = asked.applyInArrow(_pair_levels, "block int, part int, levels binary")
+
+    words = terms.filter("word is not null").select("block", "word", "n")
     totals = words.groupBy("word").agg(F.sum("n").alias("total"))
     # N and V, from the words' totals
     n_all, n_distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
-    known = words.join(totals, "word").select("block", "word", "total")
+    known = words.join(totals, "word").select("block", "word", "total").unionByName(levels, allowMissingColumns=True)
 
-    def scored(table: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    def scored(table: pa.Table, model: pa.Table) -> pa.Table:
         table = table.combine_chunks()
+        vocabulary = model.filter(pc.is_valid(model["word"]))
+        answers = model.filter(pc.is_valid(model["part"])).select(["part", "levels"]).sort_by("part")
         tokens = _Tokens(table["text"].combine_chunks())
         row = pc.index_in(pa.array(tokens.words, pa.string()), vocabulary["word"].combine_chunks()).to_numpy(False)
         counts = vocabulary["total"].to_numpy()[row][tokens.codes]
         base = (counts + 1) / (n_all + n_distinct + 1)
         before = np.concatenate([counts[-1:], counts[:-1]])
         before[tokens.bounds[:-1]] = counts[tokens.bounds[1] - 1]  # a text begins after an end
-        pairs = np.zeros(len(counts))
-        seen = np.flatnonzero((counts > 1) & (before > 1))  # only these can be in the filter
-        pairs[seen] = PairFilter(pair_filter.value).counts(tokens.pairs()[seen])
+        held = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.int8)  # in the order of the sorted pairs
+        levels = held[np.unique(tokens.pairs(), return_inverse=True)[1]]
+        # the middle of the range that the count lies in
+        pairs = np.where((levels > 0) & (counts > 1) & (before > 1), 1.5 * 2.0 ** (levels - 1.0) - 0.5, 0.0)
         share = np.minimum(pairs, np.minimum(counts, before)) / np.maximum(before, 1)
         mixed = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * base)
         sums = lambda x: np.add.reduceat(x, tokens.bounds[:-1])

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from pulseframe.llm import (
@@ -232,3 +233,12 @@ def test_language_model_scores(spark, docs, made):
     ring = [(i, " ".join(f"w{(i + k) % 50}" for k in range(60))) for i in range(80)]
     rows = language_model.score_documents(spark.createDataFrame(ring, "doc_id long, text string")).filter("held_out").collect()
     assert rows and all(r.score > r.base_score + 10 for r in rows)
+
+
+def test_the_pair_filter_is_never_sent_whole(spark, docs, monkeypatch):
+    # a filter that one process must hold has to drop pairs once the corpus is large
+    def refuse(*_):
+        raise AssertionError("the filter must stay in its parts")
+
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    assert language_model.score_documents(docs).count() == docs.count()
