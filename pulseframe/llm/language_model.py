@@ -6,8 +6,8 @@ reader probes level after level until one is missing, and knows the count up
 to a factor of two without any pair being stored.  The filter lies in parts,
 whose number grows with the corpus.  It is never gathered in one place: each
 block of documents sends its distinct pairs to the parts that may hold them,
-and gets their levels back.  So every level is kept at every size, and the
-work grows in line with the corpus.
+and gets their levels back.  So every pair is kept at every size, those seen
+once included, and the work grows in line with the corpus.
 
 A token's probability mixes the pair's share of its first word with the plain
 frequency of the token, so unseen pairs are never impossible.  Plain
@@ -27,12 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.llm.text import whole_text
-from pulseframe.plans.materialize import materialize
+from pulseframe.plans.materialize import discard, materialize
 
 END = "\n"  # no word holds white space
 HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 7, 2
 PAIR_WEIGHT = 0.4
-LEAST_LEVEL = 2  # pairs seen once tell little and are most of all pairs
 BITS_PER_ENTRY, PROBES = 10, 4
 BLOCK_BYTES = 16 << 20
 
@@ -112,7 +111,6 @@ def _filter_part(table: pa.Table) -> pa.Table:
     distinct, which = np.unique(pairs, return_inverse=True)
     distinct = distinct.astype(np.uint64)
     levels = np.frexp(np.bincount(which, counts))[1]  # 1, 2-3, 4-7, ...; 0 for held-out texts alone
-    levels[levels < LEAST_LEVEL] = 0
     bits = np.zeros(max(64, int(levels.sum()) * BITS_PER_ENTRY // 8 * 8), bool)
     for level in range(1, int(levels.max()) + 1):
         for place in _places(distinct[levels >= level], level, len(bits)):
@@ -165,13 +163,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
     pairs = terms.filter("part is not null").select("block", "part", "pairs", "counts")
     pair_filter = pairs.select("part", "pairs", "counts").groupBy("part").applyInArrow(_filter_part, "part int, bits binary")
     asked = pairs.select("block", "part", "pairs").groupBy("part").cogroup(pair_filter.groupBy("part"))
-    levels = asked.applyInArrow(_pair_levels, "block int, part int, levels binary")
+    levels = materialize(asked.applyInArrow(_pair_levels, "block int, part int, levels binary"))
 
     words = terms.filter("word is not null").select("block", "word", "n")
-    totals = words.groupBy("word").agg(F.sum("n").alias("total"))
+    totals = materialize(words.groupBy("word").agg(F.sum("n").alias("total")))
     # N and V, from the words' totals
     n_all, n_distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
-    known = words.join(totals, "word").select("block", "word", "total").unionByName(levels, allowMissingColumns=True)
+    known = materialize(words.join(totals, "word").select("block", "word", "total"))
+    discard(terms, totals)
+    learned = known.unionByName(levels, allowMissingColumns=True)
 
     def scored(table: pa.Table, model: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -186,7 +186,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         held = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.int8)  # in the order of the sorted pairs
         levels = held[np.unique(tokens.pairs(), return_inverse=True)[1]]
         # the middle of the range that the count lies in
-        pairs = np.where((levels > 0) & (counts > 1) & (before > 1), 1.5 * 2.0 ** (levels - 1.0) - 0.5, 0.0)
+        pairs = np.where(levels > 0, 1.5 * 2.0 ** (levels - 1.0) - 0.5, 0.0)
         share = np.minimum(pairs, np.minimum(counts, before)) / np.maximum(before, 1)
         mixed = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * base)
         sums = lambda x: np.add.reduceat(x, tokens.bounds[:-1])
@@ -195,4 +195,4 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], names)
 
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return blocked.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(scored, schema)
+    return blocked.groupBy("block").cogroup(learned.groupBy("block")).applyInArrow(scored, schema)

@@ -242,3 +242,15 @@ def test_the_pair_filter_is_never_sent_whole(spark, docs, monkeypatch):
 
     monkeypatch.setattr(SparkContext, "broadcast", refuse)
     assert language_model.score_documents(docs).count() == docs.count()
+
+
+def test_pairs_seen_once_in_training_count(spark):
+    # made-up texts: no word occurs twice in training, and each held-out text repeats a training text
+    held_out = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    learned = [i for i in range(200) if i not in held_out]
+    text = {i: " ".join(f"w{i}x{k}" for k in range(40)) for i in learned} | {i: "" for i in held_out}
+    text |= {i: text[j] for i, j in zip(held_out, learned)}
+    rows = language_model.score_documents(spark.createDataFrame(list(text.items()), "doc_id long, text string")).filter("held_out").collect()
+    assert len(rows) == len(held_out)
+    # 39 of the pairs follow a word seen once, so each has a share of 1
+    assert all(r.score > 39 * math.log10(language_model.PAIR_WEIGHT) + r.base_score / 20 for r in rows)
