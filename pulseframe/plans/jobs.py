@@ -373,7 +373,8 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 def global_state_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from pulseframe.operators.clustering import global_state_clusters as fit
 
-    return fit(workload(spark, folder).features)
+    w = workload(spark, folder)
+    return fit(w.features, cfg=w.cfg)
 
 
 def lowess_spo2_smooth(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.config import WorkloadConfig
 from pulseframe.operators import sql_definitions as R
+from pulseframe.operators.clustering import FEATURES, global_state_clusters
 from pulseframe.operators.smoothing import lowess_smooth
 from pulseframe.plans import jobs, reports
 from pulseframe.sources import landing
@@ -173,6 +174,18 @@ def test_global_state_shares_sum_to_one(spark, folder, small_blocks):
         assert g["share"].sum() == pytest.approx(1.0)
 
 
+def test_global_states_rest_at_their_centres(spark):
+    # on one axis, the sizes of the states tell where they begin and end
+    n = 50_000
+    axis = ((F.col("id") + 0.5) / n) ** 1.5
+    rows = spark.range(n).select(F.lit("r").alias("recording_id"), *[F.lit(0.5).alias(f) for f in FEATURES[:3]], axis.alias(FEATURES[3]))
+    sizes = [r.samples for r in global_state_clusters(rows).orderBy("state").collect()]
+    values = ((np.arange(n) + 0.5) / n) ** 1.5
+    centres = [part.mean() for part in np.split(values, np.cumsum(sizes)[:-1])]
+    nearest = np.abs(values[:, None] - centres).argmin(axis=1)
+    assert np.bincount(nearest).tolist() == sizes
+
+
 # --- file ingest -------------------------------------------------------------------
 
 NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
