@@ -212,8 +212,18 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_row_each(docs: DataFrame, stays: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each (doc_id, text_sha256) of ``stays``, with all its columns.
+
+    Both name a row, as ids can be missing or repeated.  Rows that agree in both become one
+    before they are dealt out, so that a row delivered very often is not one task's work.
+    """
+    name = lambda doc_id, digest: F.struct(doc_id.cast("long").alias("doc_id"), digest.alias("text_sha256")).alias("name")
+    rows = packed(docs).select(name(F.col("row.doc_id"), text_digest(F.col("row.text"))), "row")
+    single = rows.groupBy("name").agg(F.first("row").alias("row"))
+    return single.join(stays.select(name(F.col("doc_id"), F.col("text_sha256"))), "name", "left_semi").select("row.*")
+
+
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    stays = duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("stay_id"), F.col("text_sha256").alias("stay_text"))
-    rows = packed(docs).join(stays, F.col("row.doc_id").eqNullSafe(F.col("stay_id")), "left_semi")
-    return rows.select("row.*")
+    return one_row_each(docs, duplicate_groups(docs).filter("kept"))

@@ -25,9 +25,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseframe.llm.components import components
-from pulseframe.llm.text import packed, whole_text
+from pulseframe.llm.exact_dedup import one_row_each, text_digest
+from pulseframe.llm.text import whole_text
 from pulseframe.plans.materialize import materialize
 
 SHINGLE_WORDS = 3
@@ -66,14 +68,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = np.array([fingerprint(t.as_py()) for t in batch["text"]], np.uint64)
-        yield pa.record_batch([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "print"])
+        others = [c for c in batch.schema.names if c != "text"]
+        yield pa.record_batch([*[batch[c] for c in others], pa.array(prints.view(np.int64))], [*others, "print"])
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, print) for each row; ``print`` holds the 64 bits as a signed integer."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")).mapInArrow(
-        _fingerprints, "doc_id bigint, print bigint"
-    )
+    """``docs`` with ``print`` in place of ``text``: the 64 bits as a signed integer."""
+    schema = StructType([f for f in docs.schema if f.name != "text"]).add("print", "long")
+    return docs.withColumn("text", whole_text().cast("binary")).mapInArrow(_fingerprints, schema)
 
 
 def _shared_bytes(a: str, b: str) -> Column:
@@ -118,6 +120,14 @@ def close_links(prints: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """Fingerprints with ``component``, the smallest one that can be reached over links."""
+    prints = materialize(fingerprints(docs))
+    linked = components(close_links(prints.select("print").distinct()))
+    component = F.coalesce("component", "print").alias("component")
+    return prints.join(linked, prints["print"] == linked["node"], "left").select(*prints.columns, component)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, fingerprint (hex) and component_id.
 
@@ -126,11 +136,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     included, have fingerprint zero and link like any other; null doc_ids are
     grouped but never name a group, unless it has no other.
     """
-    prints = materialize(fingerprints(docs))
-    linked = components(close_links(prints.select("print").distinct()))
-    placed = prints.join(linked, prints["print"] == linked["node"], "left").select(
-        "doc_id", "print", F.coalesce("component", "print").alias("component")
-    )
+    placed = _placed(docs.select(F.col("doc_id").cast("long"), "text"))
     # staged, as Spark splits a large group only in a join with a plain table
     first = materialize(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return placed.join(first, "component").select(
@@ -139,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id names their group, with all their columns."""
-    groups = near_duplicate_groups(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("stay_id"))
-    return packed(docs).join(first, F.col("row.doc_id").eqNullSafe(F.col("stay_id")), "left_semi").select("row.*")
+    """One row of each group, with all its columns: the one with the smallest doc_id, null coming last."""
+    placed = _placed(docs.select(F.col("doc_id").cast("long"), "text", text_digest().alias("text_sha256")))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_sha256")
+    return one_row_each(docs, placed.groupBy("component").agg(F.min(order).alias("first")).select("first.*"))

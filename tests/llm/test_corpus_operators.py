@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 import xxhash
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pulseframe.llm import (
@@ -79,6 +80,14 @@ def test_of_rows_repeated_whole_one_is_kept(docs):
     assert sum(r.kept for r in groups) == sum(r.kept for r in exact_dedup.duplicate_groups(docs).collect())
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates])
+def test_copies_go_where_ids_repeat_or_are_missing(docs, drop):
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    stay = sorted(r.doc_id for r in drop(docs).collect())
+    assert sorted(r.doc_id for r in drop(docs.union(docs).union(nameless)).collect()) == stay
+    assert drop(nameless.union(nameless)).count() == len(stay)
+
+
 def test_cuckoo_shard_grows_and_forgets():
     shard, digests = exact_dedup.Shard(), [hashlib.sha256(bytes([i % 256, i // 256])).digest() for i in range(3000)]
     for i, d in enumerate(digests):
