@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pulseframe.llm import (
     bpe,
+    divergence,
     exact_dedup,
+    language_id,
     language_model,
     line_dedup,
     mixing,
@@ -84,3 +86,13 @@ def token_table(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document and whether the rules keep it."""
     return quality.assess(documents(spark, folder))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three labelled documents in four."""
+    return language_id.predict_languages(documents(spark, folder))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and the terms that set each apart."""
+    return divergence.source_divergence(documents(spark, folder))
