@@ -37,7 +37,8 @@ PARTIAL = ["lang", "source", "term"]
 
 def _batch_counts(batch: pa.RecordBatch) -> pa.Table:
     """Per language, source and term: occurrences and documents in one batch of texts."""
-    words = pc.split_pattern_regex(pc.ascii_lower(batch["text"].cast(pa.large_string())), SEPARATORS)
+    # plain strings only: ascii_lower reads wrong bytes from a slice of large_string
+    words = pc.split_pattern_regex(pc.ascii_lower(batch["text"]), SEPARATORS)
     doc, term = pc.list_parent_indices(words), pc.list_flatten(words)
     found = pc.not_equal(term, "")
     coded = term.filter(found).dictionary_encode()
@@ -51,7 +52,7 @@ def _batch_counts(batch: pa.RecordBatch) -> pa.Table:
         }
     )
     sums = rows.group_by(["lang", "source", "code"]).aggregate([("count", "sum"), ([], "count_all")])
-    terms = coded.dictionary.take(sums["code"]).cast(pa.string())
+    terms = coded.dictionary.take(sums["code"])
     return pa.table([sums["lang"], sums["source"], terms, sums["count_sum"], sums["count_all"]], [*PARTIAL, "count", "docs"])
 
 

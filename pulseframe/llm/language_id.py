@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseframe.plans.materialize import materialize
+
 HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 4, 2
 ORDER = 5
 DISCOUNT = 0.75
@@ -32,6 +34,7 @@ CALIBRATION_SHARE = 5
 ACCEPTED_SHARE = 0.99
 SHARPNESS = tuple(2.0**k for k in range(11))
 SLICE_CHARS = 1_000_000
+SMALL_TABLE = 10_000
 UNDETERMINED = "und"
 
 _SPACE = 32
@@ -189,13 +192,15 @@ class LanguageModels:
 def _sample(docs: DataFrame) -> DataFrame:
     """Labelled documents drawn by their ids: about as many characters of each language as its share."""
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").agg(F.sum(F.char_length("text")).alias("chars"))
+    sizes = materialize(labelled.groupBy("lang").agg(F.sum(F.char_length("text")).alias("chars")))
     langs = sizes.count()
+    if langs <= SMALL_TABLE:  # so that texts are drawn where they are read, before any shuffle
+        sizes = F.broadcast(sizes)
     share = min(SAMPLE_PER_LANGUAGE, SAMPLE_CHARS // max(langs, 1))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     # a little more than the share, as learning stops at it exactly
     drawn = labelled.join(sizes, "lang").withColumn("draw", draw).filter(F.col("draw") * F.col("chars") <= 1.2 * share)
-    return drawn.select("lang", "text", "draw", F.lit(share).alias("share"))
+    return materialize(drawn.select("lang", "text", "draw", F.lit(share).alias("share")))
 
 
 def _parts(rows: pd.DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:

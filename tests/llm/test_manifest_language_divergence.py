@@ -166,9 +166,10 @@ def test_an_empty_table_gives_an_empty_result(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_counts_gathered_in_parts_add_up():
+def test_counts_gathered_in_parts_add_up(monkeypatch):
     batch = divergence.pa.record_batch({"lang": ["en"] * 50, "source": ["s"] * 50, "text": [f"w{'x' * (i % 9)} the The" for i in range(50)]})
-    for gathered in (2, 10**6):
+    for gathered, sliced in ((2, 1 << 20), (10**6, 1 << 20), (10**6, 100)):
+        monkeypatch.setattr(divergence, "SLICE_BYTES", sliced)
         counts = collections.Counter()
         for part in divergence._partial_counts(iter([batch] * 4), gathered):
             for r in part.to_pylist():
