@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.llm.text import HAS_WORD, whole_text
+from pulseframe.llm.text import HAS_WORD, unnamed, whole_text
 
 WINDOW_LINES = 3
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
-    """(hash, doc_id, line) for each window with at least one word in it."""
+    """(hash, doc_id, unnamed, line) for each window with at least one word in it."""
     lines = F.split(whole_text(), "\n")
     # two seeds make a 128-bit key: 64 bits would meet by chance in a corpus of 10^10 lines
     key = lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"))
@@ -25,10 +25,10 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     )
     starts = F.when(F.size("lines") >= width, F.sequence(F.lit(1), F.greatest(F.size("lines") - width + 1, F.lit(1))))
     return (
-        docs.select("doc_id", lines.alias("lines"))
-        .select("doc_id", F.posexplode(F.transform(starts, window)).alias("line", "window"))
+        docs.select("doc_id", "unnamed", lines.alias("lines"))
+        .select("doc_id", "unnamed", F.posexplode(F.transform(starts, window)).alias("line", "window"))
         .filter(F.col("window").isNotNull())
-        .select(F.col("window.a").alias("a"), F.col("window.b").alias("b"), "doc_id", "line")
+        .select(F.col("window.a").alias("a"), F.col("window.b").alias("b"), "doc_id", "unnamed", "line")
     )
 
 
@@ -47,20 +47,19 @@ def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame
     shorter than a window stay whole, windows of blank lines never match, and
     a text that goes entirely becomes empty.  Rows that repeat a doc_id are
     read as one document delivered twice and lose the same lines; rows
-    without a doc_id are compared with others but count as last.
+    without a doc_id count as last, and are told apart by their text.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("unnamed", unnamed())
     windows = _windows(texts, width)
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "unnamed", "line")
     repeated = (
         windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     )
     later = (
         windows.join(repeated, ["a", "b"])
         .filter(place != F.col("first"))
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("of_doc"), F.col("unnamed").alias("of_unnamed"))
         .agg(F.array_sort(F.collect_set("line")).alias("starts"))
-        .withColumnRenamed("doc_id", "of_doc")
     )
     lines = F.split("text", "\n")
     cleaned = F.when(F.col("starts").isNull(), F.col("text")).otherwise(
@@ -68,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame
     )
     gone = F.when(F.col("starts").isNull(), F.lit(0)).otherwise(F.size("lines") - F.size(_uncovered(F.col("lines"), F.col("starts"), width)))
     return (
-        texts.join(later, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
+        texts.join(later, F.col("doc_id").eqNullSafe(F.col("of_doc")) & F.col("unnamed").eqNullSafe(F.col("of_unnamed")), "left")
         .withColumn("lines", lines)
         .select("doc_id", F.size("lines").cast("long").alias("n_lines"), gone.cast("long").alias("n_removed"), cleaned.alias("text"))
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseframe.llm.text import packed, unpacked, words
+from pulseframe.llm.text import packed, unpacked, whole_text, words
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -45,7 +45,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         .withColumn("level", left / weights_left)
         .withColumn("open", F.col("ceiling") > F.col("level") * F.col("weight"))
         # the first source that stays under its ceiling sets the level for itself and those after it
-        .withColumn("level", F.min(F.when(F.col("open"), F.struct(F.col("ceiling") / F.col("weight"), "level"))).over(everything)["level"])
+        .withColumn("order", F.row_number().over(filling))
+        .withColumn("level", F.min(F.when(F.col("open"), F.struct("order", "level"))).over(everything)["level"])
         .select(
             "source",
             "source_size",
@@ -54,20 +55,26 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def copies(rate: Column, doc_id: Column, seed: int) -> Column:
+def _nameless(doc_id: str, text: str) -> Column:
+    """What a document without an id draws by: a hash of its text."""
+    return F.when(F.col(doc_id).isNull(), F.xxhash64(whole_text(text)))
+
+
+def copies(rate: Column, doc_id: Column, nameless: Column, seed: int) -> Column:
     """floor(rate), plus one if the document's hash falls below the fraction."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    # a null leaves the hash as it is, so only one of the two counts
+    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id, nameless), F.lit(1 << 53)) / F.lit(float(1 << 53))
     whole = F.floor(rate)
     return (whole + F.when(draw < rate - whole, 1).otherwise(0)).cast("int")
 
 
 def _with_copies(rows: DataFrame, seed: int) -> DataFrame:
-    """``rows`` (doc_id, source, size, ...) with source_size, target and copies."""
+    """``rows`` (doc_id, nameless, source, size, ...) with source_size, target and copies."""
     targets = source_targets(rows.select("source", "size")).withColumnRenamed("source", "of_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     return (
         rows.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("copies", copies(rate, F.col("doc_id"), seed))
+        .withColumn("copies", copies(rate, F.col("doc_id"), F.col("nameless"), seed))
         .drop("of_source")
     )
 
@@ -77,9 +84,9 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Null texts have size 0; a null source is a source of its own; a source
     without words keeps its documents once.  Repeated rows of a document
-    count each and share its draw.
+    count each and share its draw; without a doc_id, the text decides the draw.
     """
-    sizes = docs.select("doc_id", "source", text_size().alias("size"))
+    sizes = docs.select("doc_id", _nameless("doc_id", "text").alias("nameless"), "source", text_size().alias("size"))
     return _with_copies(sizes, seed).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
@@ -88,6 +95,10 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     rows = packed(docs).select(
-        "row", F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("source"), text_size("row.text").alias("size")
+        "row",
+        F.col("row.doc_id").alias("doc_id"),
+        _nameless("row.doc_id", "row.text").alias("nameless"),
+        F.col("row.source").alias("source"),
+        text_size("row.text").alias("size"),
     )
     return unpacked(_with_copies(rows, seed).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))))

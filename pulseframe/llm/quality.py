@@ -20,31 +20,41 @@ from pulseframe.plans.materialize import materialize
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-# frequent function words of English, French, German and Spanish
+# frequent function words of languages in Latin letters: English, French, German, Spanish,
+# Italian, Portuguese, Dutch, Swedish and Danish, Polish and Czech, Turkish, Finnish, Indonesian, Vietnamese
 STOP_WORDS = (
     "the of and to in is that it for was on are with as be this by at from or "
     "le la les des et en un une que est pour dans qui sur par pas au avec ce il "
     "der die das und den ist im mit auf für nicht ein eine von dem sich auch "
-    "el los las de del y se con para es no su al lo como más"
+    "el los las de del y se con para es no su al lo como más "
+    "di che non per sono della anche o os do da em um uma não het een van niet zijn "
+    "och att det som är jag og w z na jest że nie v že je ve bir bu için ile ja ei oli että "
+    "yang dan untuk dengan ini và của là có không"
 ).split()
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text while ``low <= measure <= high``; texts under ``min_words`` words are exempt."""
+    """Keep a text while ``low <= measure <= high``; texts under ``min_words`` words are exempt.
+
+    A rule ``latin_only`` exempts texts that are mostly in other scripts.
+    """
 
     measure: str
     low: float = float("-inf")
     high: float = float("inf")
     min_words: int = 0
+    latin_only: bool = False
 
 
 # Set on texts labelled good and bad: junk holds 0.4 symbols a word and more, prose almost none;
-# prose has 6% stop words and more. The stop-word rule leaves short texts alone, where chance decides.
+# prose has 6% stop words and more, and next to no word twice in a row, which fills half of some junk.
+# The stop-word rule leaves short texts alone, where chance decides.
 RULES = (
     Rule("word_length", 1.5, 20.0),
     Rule("symbol_ratio", high=0.3),
-    Rule("stop_word_ratio", low=0.01, min_words=100),
+    Rule("stop_word_ratio", low=0.01, min_words=100, latin_only=True),
+    Rule("same_word_ratio", high=0.3),
     Rule("duplicate_line_ratio", high=0.6),
 )
 
@@ -90,6 +100,11 @@ def _joined(hashes: str, width: int) -> Column:
     return F.zip_with(hashes, after, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
 
 
+def _same_as_next(hashes: str) -> Column:
+    """For each word, whether the next one is the same."""
+    return F.zip_with(hashes, F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: F.coalesce(a == b, F.lit(False)))
+
+
 def measures(df: DataFrame, text: str) -> DataFrame:
     """``df`` with the column ``m``: a struct of counts and ratios of column ``text``.
 
@@ -110,7 +125,8 @@ def measures(df: DataFrame, text: str) -> DataFrame:
         .withColumn("_n", F.size("_words").cast("long"))
         .withColumn("_chars", F.char_length(F.array_join("_words", "")).cast("long"))
         .withColumn("_symbols", F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"))
-        .withColumn("_stops", F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))))
+        .withColumn("_stops", F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))))
+        .withColumn("_twice", F.size(F.filter(_same_as_next("_1"), lambda same: same)))
         .withColumn("_n_lines", F.size("_lines"))
         .withColumn("_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
     )
@@ -123,6 +139,9 @@ def measures(df: DataFrame, text: str) -> DataFrame:
         ratio(F.col("_chars"), F.col("_n")).alias("word_length"),
         ratio(F.col("_symbols"), F.col("_n")).alias("symbol_ratio"),
         ratio(F.col("_stops"), F.col("_n")).alias("stop_word_ratio"),
+        ratio(F.col("_twice"), F.col("_n")).alias("same_word_ratio"),
+        # asked only of texts with hardly any stop word
+        F.when(F.col("_stops") * 20 >= F.col("_n"), True).otherwise(F.size(F.filter("_words", lambda w: w.rlike("[A-Za-z]"))) * 2 > F.col("_n")).alias("latin"),
         ratio(F.col("_dup_lines"), F.col("_n_lines")).alias("duplicate_line_ratio"),
     )
     return counted.select(*[F.col(f"`{c}`") for c in df.columns], m.alias("m"))
@@ -136,7 +155,10 @@ def base_failed() -> Column:
 def verdict(rules: Sequence[Rule] = RULES) -> Column:
     """All rules as one boolean expression over ``m``."""
     passes = [
-        F.col(f"m.{r.measure}").between(r.low, r.high) | (F.col("m.n_words") < r.min_words) for r in rules
+        F.col(f"m.{r.measure}").between(r.low, r.high)
+        | (F.col("m.n_words") < r.min_words)
+        | (F.lit(r.latin_only) & ~F.col("m.latin"))
+        for r in rules
     ]
     return reduce(and_, passes, F.lit(True))
 

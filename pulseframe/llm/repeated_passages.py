@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.llm.text import whole_text
+from pulseframe.llm.text import unnamed, whole_text
 from pulseframe.plans.materialize import discard, materialize
 
 LENGTH = 100
@@ -96,9 +96,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = texts[begin : i + 1]
                 bounds = np.concatenate([[0], np.cumsum([len(t) for t in part])]).astype(np.int64)
                 text_no, first, last, trigger, phrase = phrases(np.frombuffer(b"".join(part), np.uint8), bounds)
-                ids = batch["doc_id"].take(pa.array(text_no + begin))
-                columns = [ids, pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(trigger, pa.int64()), pa.array(phrase, pa.int64())]
-                yield pa.record_batch(columns, ["doc_id", "first", "last", "trigger", "phrase"])
+                rows = pa.array(text_no + begin)
+                columns = [batch["doc_id"].take(rows), batch["unnamed"].take(rows), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(trigger, pa.int64()), pa.array(phrase, pa.int64())]
+                yield pa.record_batch(columns, ["doc_id", "unnamed", "first", "last", "trigger", "phrase"])
                 begin, size = i + 1, 0
 
 
@@ -106,12 +106,12 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every 100-byte string of the wanted phrases: its hash and place."""
     digest = xxhash.xxh64_intdigest
     for batch in batches:
-        for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+        for doc_id, name, text, wanted in zip(batch["doc_id"], batch["unnamed"], batch["text"], batch["wanted"]):
             view = memoryview(text.as_py())
             starts = np.concatenate([np.arange(w["first"], w["last"] + 1) for w in wanted.as_py()])
             hashes = np.fromiter((digest(view[a : a + LENGTH]) for a in starts.tolist()), np.uint64, len(starts))
-            columns = [pa.array([doc_id.as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int32()), pa.array(hashes.view(np.int64))]
-            yield pa.record_batch(columns, ["doc_id", "first", "string"])
+            columns = [pa.repeat(doc_id, len(starts)), pa.repeat(name, len(starts)), pa.array(starts, pa.int32()), pa.array(hashes.view(np.int64))]
+            yield pa.record_batch(columns, ["doc_id", "unnamed", "first", "string"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,38 +137,39 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     Texts are compared as UTF-8, never across documents.  "Earlier" means a
     smaller doc_id, or the same document and an earlier start; overlaps count.
     ``docs`` needs ``doc_id`` and ``text``.  Null texts are empty.  Rows that
-    repeat a doc_id are one document delivered twice and lose the same bytes; a
-    null doc_id comes after all others.
+    repeat a doc_id are one document delivered twice and lose the same bytes.
+    Those without one come after all others and are told apart by their text.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    parse = texts.mapInArrow(_parsed, "doc_id bigint, first int, last int, trigger bigint, phrase bigint")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")).withColumn("unnamed", unnamed())
+    parse = texts.mapInArrow(_parsed, "doc_id bigint, unnamed string, first int, last int, trigger bigint, phrase bigint")
     # staged, as Spark splits a frequent trigger only in a join of plain tables
     met_again = materialize(parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trigger"))
     parse = materialize(parse.join(met_again, "trigger"))
     discard(met_again)
 
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "first")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "unnamed", "first")
     dictionary = materialize(parse.groupBy("trigger", "phrase").agg(F.min(F.struct(place.alias("place"), "last")).alias("at"), F.count(F.lit(1)).alias("n")))
     # every later place of a phrase repeats all its strings
     repeated = dictionary.filter("n > 1").select("trigger", "phrase", F.col("at.place").alias("earliest"))
-    whole = materialize(parse.join(repeated, ["trigger", "phrase"]).filter(place != F.col("earliest")).select("doc_id", "first", "last"))
+    whole = materialize(parse.join(repeated, ["trigger", "phrase"]).filter(place != F.col("earliest")).select("doc_id", "unnamed", "first", "last"))
     discard(parse)
 
     # strings of phrases that share a trigger with another phrase
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).filter("phrases > 1").select("trigger")
-    wanted = dictionary.join(shared, "trigger").select(F.col("at.place.doc_id").alias("of"), F.col("at.place.first").alias("first"), F.col("at.last").alias("last"))
-    wanted = wanted.groupBy("of").agg(F.collect_set(F.struct("first", "last")).alias("wanted"))
+    wanted = dictionary.join(shared, "trigger").select(F.col("at.place.doc_id").alias("of"), F.col("at.place.unnamed").alias("of_unnamed"), F.col("at.place.first").alias("first"), F.col("at.last").alias("last"))
+    same_document = F.col("doc_id").eqNullSafe(F.col("of")) & F.col("unnamed").eqNullSafe(F.col("of_unnamed"))
+    wanted = wanted.groupBy("of", "of_unnamed").agg(F.collect_set(F.struct("first", "last")).alias("wanted"))
     strings = materialize(
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", "text", "wanted").mapInArrow(_strings, "doc_id bigint, first int, string bigint")
+        texts.join(wanted, same_document).select("doc_id", "unnamed", "text", "wanted").mapInArrow(_strings, "doc_id bigint, unnamed string, first int, string bigint")
     )
     discard(dictionary)
     earliest = materialize(strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    single = materialize(strings.join(earliest, "string").filter(place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last")))
+    single = materialize(strings.join(earliest, "string").filter(place != F.col("earliest")).select("doc_id", "unnamed", "first", F.col("first").alias("last")))
     discard(strings, earliest)
 
-    repeats = whole.union(single).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
+    repeats = whole.union(single).groupBy(F.col("doc_id").alias("of"), F.col("unnamed").alias("of_unnamed")).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
     return (
-        texts.join(repeats, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+        texts.join(repeats, same_document, "left")
         .select("doc_id", "text", "repeats")
         .mapInArrow(_cleaned, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )

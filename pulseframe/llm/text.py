@@ -25,6 +25,11 @@ def words(text: Column | str = "text") -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACES))
 
 
+def unnamed(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """What tells documents without an id apart: a digest of their text; null for all others."""
+    return F.when(F.col(doc_id).isNull(), F.sha2(F.col(text), 256))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``docs`` as one struct column ``row``, so that added columns can't clash with its own."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import math
+import random
 import re
 import zlib
 
@@ -155,6 +156,47 @@ def test_mix_fills_targets_up_to_the_ceiling(spark, docs):
     assert copies == {i: r.copies for i, r in plan.items() if r.copies}
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_mix_targets_match_a_plain_loop(spark, seed):
+    draw = random.Random(seed)
+    # few different sizes, so that many sources tie
+    sizes = {f"s{i:02}": draw.choice([100, 200, 300, 900, 0]) for i in range(draw.randint(1, 12))}
+    if seed < 2:
+        sizes = [{"a": 100, "b": 200, "c": 300}, {"a": 100, "b": 500, "c": 900, "d": 100}][seed]
+    weight = {s: 1 + i % 3 for i, s in enumerate(sorted(sizes))}
+    want, left = {}, float(sum(sizes.values()))
+    while len(want) < len(sizes):
+        share = left / sum(weight[s] for s in sizes if s not in want)
+        full = [s for s in sizes if s not in want and share * weight[s] >= 3 * sizes[s]]
+        want |= {s: 3.0 * sizes[s] for s in full} or {s: share * weight[s] for s in sizes if s not in want}
+        left = sum(sizes.values()) - sum(want.values())
+    got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()}
+    assert got == pytest.approx(want) and sum(got.values()) == pytest.approx(sum(sizes.values()))
+
+
+def test_documents_without_ids_draw_their_copies_apart(spark):
+    rows = [(None, f"a{i} b c d", "x") for i in range(400)] + [(1, "w " * 4800, "y")]
+    taken = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("doc_id is null")
+    total = taken.agg(F.sum("taken"), F.first("target")).first()
+    assert abs(total[0] / total[1] - 1) < 0.15
+
+
+# made up: prose of languages that the stop words cover or leave out, and junk of repeated words
+RUSSIAN = "Вчера мы долго гуляли по старому городу, потом сидели у реки и говорили о том, что будет дальше. "
+ITALIAN = "Ieri abbiamo camminato a lungo per la città vecchia e poi ci siamo seduti vicino al fiume, parlando di tutto. "
+ENGLISH = "YESTERDAY WE WALKED THROUGH THE OLD TOWN AND THEN SAT BY THE RIVER, TALKING OF WHAT IS TO COME. "
+
+
+def test_good_prose_is_kept_in_any_language_and_junk_is_not(spark):
+    draw = random.Random(1)
+    # the words in another order on each line, so that no line or passage repeats
+    prose = lambda line: "\n".join(" ".join(draw.sample(line.split(), len(line.split()))) for _ in range(10))
+    junk = [" ".join(f"w{i}" for i in range(120)), " ".join(f"word{i // 6}" for i in range(60)), "# * $ " * 40, "too short"]
+    texts = [prose(RUSSIAN), prose(ITALIAN), prose(ENGLISH), *junk]
+    got = by_id(quality.assess(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert [got[i].kept for i in range(len(texts))] == [True] * 3 + [False] * len(junk)
+
+
 def test_encoding_matches_the_library_and_decodes(docs, made):
     encoder = bpe.Encoder(bpe.read_rank_file(tokenizer_file(RANKS)))
     library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=encoder.vocabulary.ranks, special_tokens={})
@@ -210,6 +252,27 @@ def test_repeated_lines_keep_their_first_place(spark):
     ]
 
 
+def test_unique_text_stays_where_ids_are_missing(spark):
+    draw = random.Random(4)
+    unique = ["\n".join("".join(draw.choices("abcdefgh ", k=100)) for _ in range(6)) for _ in range(5)]
+    shared = "\n".join("".join(draw.choices("abcdefgh ", k=60)) for _ in range(4))
+    texts = [*unique, unique[0][:300] + shared, shared + "\nlast"]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(5, shared)], "doc_id long, text string")
+    lines = {r.n_lines: r for r in line_dedup.drop_repeated_lines(docs.filter("length(text) < 400")).collect()}
+    assert lines[5].text == "last" and lines[4].n_removed == 0
+    assert all(r.n_removed == 0 for r in line_dedup.drop_repeated_lines(docs.filter("length(text) > 600")).collect())
+    seen, want = set(), {}
+    for text in [shared, *sorted(texts, key=lambda t: sha(t.encode()))]:
+        gone = bytearray(len(text))
+        for p in range(len(text) - 99):
+            if text[p : p + 100] in seen:
+                gone[p : p + 100] = b"\1" * 100
+            seen.add(text[p : p + 100])
+        want["".join(c for c, g in zip(text, gone) if not g)] = sum(gone)
+    got = repeated_passages.drop_repeated_passages(docs).collect()
+    assert {bytes(r.kept).decode(): r.n_removed for r in got} == want
+
+
 def test_personal_data_spans(docs, made):
     got = by_id(personal_data.personal_data(docs))
     ids = {t: i for i, t in made}
