@@ -153,6 +153,33 @@ def previous_row(
     ).drop("_pr_first", "_pr_carry")
 
 
+def latest_before(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], block: str, tie: Sequence[str], value: str
+) -> DataFrame:
+    """Add ``value`` to ``rows``: that of the latest event of the same keys at or before ``ts``.
+
+    Both sides carry ``keys``, ``block`` and ``ts``; the two may run at any
+    rate.  Of events at the same time, the greatest by ``tie`` counts.  Inside
+    a block, rows and events are read in one order; a row before the block's
+    first event takes the last event of the nearest earlier block that has one.
+    """
+    keys = list(keys)
+    part = [*keys, block]
+    held = events.select(*part, "ts", *[F.col(c).alias(f"_lb_{c}") for c in tie], F.struct(value).alias("_lb_v"))
+    both = rows.withColumn("_lb_row", F.lit(True)).unionByName(held, allowMissingColumns=True)
+    # an event comes before the rows at its own time
+    ordered = [F.col("ts"), F.col("_lb_row").isNotNull(), *[F.col(f"_lb_{c}") for c in tie]]
+    up_to = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = both.withColumn("_lb_here", F.last("_lb_v", ignorenulls=True).over(up_to))
+    at = F.when(F.col("_lb_v").isNotNull(), F.struct("ts", *[f"_lb_{c}" for c in tie]))
+    blocks = rows.select(*part).distinct().unionByName(held.select(*part).distinct()).distinct()
+    last = held.groupBy(*part).agg(F.max_by("_lb_v", at).alias("_lb_last"))
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.join(last, part, "left").select(*part, F.last("_lb_last", ignorenulls=True).over(earlier).alias("_lb_carry"))
+    found = both.filter("_lb_row").join(carried, part)
+    return found.withColumn(value, F.coalesce("_lb_here", "_lb_carry")[value]).drop(*[c for c in found.columns if c.startswith("_lb_")])
+
+
 def interval_buckets(start: Column, end: Column, width_s: int) -> Column:
     """Array of the time buckets an interval ``[start, end]`` touches."""
     from pulseframe.functions.columns import epoch_seconds

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT, WorkloadConfig
 from pulseframe.functions.columns import epoch_seconds, micros_between, seconds_between, truncate
-from pulseframe.operators.blocks import previous_row
+from pulseframe.operators.blocks import latest_before, previous_row, spread_to_blocks
+from pulseframe.operators.clean import time_block
 from pulseframe.operators.episodes import rows_in_intervals
 from pulseframe.operators.stats import pearson
 
@@ -127,6 +128,25 @@ def gaze_by_episode(
     )
 
 
+def gaze_by_workload_level(steps: DataFrame, levels: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
+    """Frames, fixation share, blink onsets and pupil size at each workload level of a recording.
+
+    ``levels`` holds kept samples with their ``workload_level``.  A frame has
+    the level of the latest sample at or before it; frames before the first
+    sample or after the last have none and are left out.
+    """
+    levels = levels.select(KEY, "sample_id", "ts", "workload_level", time_block("ts", cfg).alias("tblock"))
+    bounds = levels.groupBy(KEY).agg(F.max("ts").alias("_last"))
+    frames = spread_to_blocks(steps, [KEY], "tblock", bounds).filter(F.col("ts") <= F.col("_last")).drop("_last")
+    known = latest_before(frames, levels, [KEY], "tblock", ["sample_id"], "workload_level")
+    return known.filter(F.col("workload_level").isNotNull()).groupBy(KEY, "workload_level").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.try_divide(F.count_if("fixation").cast("double"), F.count("step")).alias("fixation_share"),
+        F.count_if("blink_onset").alias("blink_onsets"),
+        F.avg("pupil").alias("mean_pupil"),
+    )
+
+
 def gaze_frame_gaps(gaze: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
     """Per recording: frames, lost frames, span, longest gap and effective frame rate."""
     frames = distinct_frames(gaze)

@@ -608,3 +608,93 @@ FROM (
 WINDOW w AS (PARTITION BY recording_id ORDER BY start_ts, kind)""",
     DETECTED_STEPS + ",\n" + HYPOXEMIA_STEPS + ",\n" + PULSE_STEPS,
 )
+
+GAZE_BY_WORKLOAD_LEVEL = statement(
+    FEATURE_STEPS,
+    """SELECT g.recording_id, l.workload_level, count(*) AS frames,
+       CAST(count(*) FILTER (WHERE step < 50) AS DOUBLE) / nullif(count(step), 0) AS fixation_share,
+       count(*) FILTER (WHERE g.blink_onset) AS blink_onsets, avg(g.pupil) AS mean_pupil
+FROM g ASOF JOIN latest l ON g.recording_id = l.recording_id AND g.ts >= l.ts
+WHERE g.ts <= l.last_ts GROUP BY ALL""",
+    GAZE_STEPS
+    + """, latest AS (
+  SELECT recording_id, ts, arg_max(workload_level, sample_id) AS workload_level,
+         max(ts) OVER (PARTITION BY recording_id) AS last_ts
+  FROM levels GROUP BY recording_id, ts)""",
+)
+# valid samples without those of a probe that was off or a device that reports an error
+WORKING_STEPS = VALID_STEPS.replace("isfinite(pulse_rate))", "isfinite(pulse_rate) AND spo2 <> 0 AND pulse_rate <> 255)")
+HYPOXEMIA_RESPONSE_PROFILE = statement(
+    WORKING_STEPS,
+    """SELECT severity, offset_minute, count(*) AS onsets, avg(spo2) AS mean_spo2, avg(pulse_rate) AS mean_pulse
+FROM near GROUP BY ALL""",
+    HYPOXEMIA_STEPS
+    + f""",
+onsets AS (
+  SELECT *, {SEVERITY} AS severity FROM hyp
+  QUALIFY coalesce(start_ts > lag(end_ts) OVER (PARTITION BY recording_id ORDER BY episode) + INTERVAL 5 minute, TRUE)),
+near AS (
+  SELECT o.recording_id, o.episode, o.severity, avg(v.spo2) AS spo2, avg(v.pulse_rate) AS pulse_rate,
+         CAST(floor(date_diff('microsecond', o.start_ts, v.ts) / 6e7) AS INTEGER) AS offset_minute
+  FROM onsets o JOIN v ON v.recording_id = o.recording_id
+   AND v.ts >= o.start_ts - INTERVAL 5 minute AND v.ts < o.start_ts + INTERVAL 15 minute
+  GROUP BY ALL)""",
+)
+UNFILTERED_HYPOXEMIA_PERIODS = statement(
+    VALID_STEPS,
+    """SELECT recording_id, 'detected_hypoxemia_' || CAST(run AS VARCHAR) AS period, count(*) AS samples,
+       min(ts) AS start_ts, max(ts) AS end_ts, min(spo2) AS lowest_spo2
+FROM numbered WHERE spo2 < 95 GROUP BY recording_id, run HAVING count(*) > 20""",
+    """steps AS (
+  SELECT v.*, lag(spo2) OVER w AS prev_spo2,
+         coalesce(date_diff('microsecond', lag(ts) OVER w, ts) / 1e6 > 2 * sample_period_s, FALSE) AS gap
+  FROM v LEFT JOIN recordings r USING (recording_id)
+  WINDOW w AS (PARTITION BY v.recording_id ORDER BY ts, sample_id)),
+numbered AS (
+  SELECT *, sum(CASE WHEN spo2 < 95 AND (prev_spo2 IS NULL OR prev_spo2 >= 95 OR gap) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY recording_id ORDER BY ts, sample_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM steps)""",
+)
+PROTOCOL_PERIOD_EFFECTS = statement(
+    FEATURE_STEPS,
+    """SELECT s.protocol, s.period, m.measure, count(d.value) AS recordings, avg(d.value) AS mean_difference,
+       stddev_samp(d.value) AS std_difference
+FROM (SELECT DISTINCT protocol, period FROM protocol_schedule) s
+CROSS JOIN (SELECT DISTINCT measure FROM measured) m
+LEFT JOIN (
+  SELECT r.protocol, i.period, i.measure, i.value - b.value AS value
+  FROM (SELECT f.recording_id, f.period, m.measure, avg(m.value) AS value
+        FROM fixed f JOIN measured m USING (sample_id) GROUP BY ALL) i
+  JOIN (SELECT recording_id, measure, avg(value) AS value FROM measured
+        WHERE sample_id NOT IN (SELECT sample_id FROM fixed) GROUP BY ALL) b USING (recording_id, measure)
+  JOIN recordings r USING (recording_id)) d USING (protocol, period, measure)
+GROUP BY ALL""",
+    PERIOD_STEPS
+    + """,
+measured AS (
+  SELECT recording_id, sample_id, unnest(['spo2', 'pulse_rate', 'cognitive_load_index']) AS measure,
+         unnest([spo2, pulse_rate, cognitive_load_index]) AS value
+  FROM levels)""",
+)
+DEVICE_FAULT_REPORT = statement(
+    VALID_STEPS,
+    """SELECT device_model, count(*) AS recordings, coalesce(sum(samples), 0) AS samples,
+       coalesce(sum(probe_off), 0) AS probe_off, coalesce(sum(error_codes), 0) AS error_codes,
+       coalesce(sum(unusable), 0) AS unusable, CAST(sum(faulty) AS DOUBLE) / sum(samples) AS fault_share,
+       coalesce(sum(episodes), 0) AS episodes, coalesce(sum(false_episodes), 0) AS false_episodes
+FROM recordings LEFT JOIN faults USING (recording_id)
+LEFT JOIN (SELECT recording_id, count(*) AS episodes, count(*) FILTER (WHERE highest = 0) AS false_episodes
+           FROM hyp GROUP BY ALL) USING (recording_id)
+GROUP BY device_model""",
+    _runs("hyp", "spo2 < 92", "max(spo2) AS highest")
+    + """,
+marked AS (
+  SELECT *, coalesce(spo2 = 0, FALSE) AS off, coalesce(pulse_rate = 255, FALSE) AS error,
+         ts IS NULL OR NOT coalesce(isfinite(spo2) AND isfinite(pulse_rate), FALSE) AS bad
+  FROM dedup),
+faults AS (
+  SELECT recording_id, count(*) AS samples, count(*) FILTER (WHERE off) AS probe_off,
+         count(*) FILTER (WHERE error) AS error_codes, count(*) FILTER (WHERE bad) AS unusable,
+         count(*) FILTER (WHERE off OR error OR bad) AS faulty
+  FROM marked GROUP BY recording_id)""",
+)

@@ -21,6 +21,7 @@ from pulseframe.operators import (
     periods,
     quality,
     stats,
+    study,
 )
 from pulseframe.plans.materialize import shared_folder
 from pulseframe.plans.workload import Workload
@@ -218,6 +219,17 @@ def workload_by_protocol_period(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unfiltered_hypoxemia_periods(spark: SparkSession, folder: str) -> DataFrame:
+    w = workload(spark, folder)
+    return study.unfiltered_hypoxemia_periods(w.valid, tables.recordings(spark, folder), w.cfg)
+
+
+def protocol_period_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return study.protocol_period_effects(
+        workload(spark, folder).windowed, tables.recordings(spark, folder), tables.protocol_schedule(spark, folder)
+    )
+
+
 # --- episodes over valid samples ------------------------------------------------------
 
 
@@ -264,6 +276,12 @@ def episode_timeline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hypoxemia_response_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean course of SpO2 and pulse around the onset of hypoxemia, over samples of working devices."""
+    w = workload(spark, folder)
+    return study.hypoxemia_response_profile(Workload(study.without_faults(w.samples), w.cfg).valid, w.cfg)
+
+
 def time_in_range(spark: SparkSession, folder: str) -> DataFrame:
     return episodes.time_in_range(workload(spark, folder).unranked)
 
@@ -291,6 +309,11 @@ def late_sample_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_sample_report(tables.vital_samples(spark, folder))
 
 
+def device_fault_report(spark: SparkSession, folder: str) -> DataFrame:
+    w = workload(spark, folder)
+    return study.device_fault_report(w.samples, tables.recordings(spark, folder), w.valid, w.cfg)
+
+
 # --- sites and subjects ---------------------------------------------------------------------
 
 
@@ -331,6 +354,11 @@ def gaze_by_episode(spark: SparkSession, folder: str) -> DataFrame:
     return gaze.gaze_by_episode(steps, episodes.elevated_pulse_episodes(w.valid, w.cfg), w.cfg)
 
 
+def gaze_by_workload_level(spark: SparkSession, folder: str) -> DataFrame:
+    w = workload(spark, folder)
+    return gaze.gaze_by_workload_level(gaze.frame_steps(tables.gaze_frames(spark, folder), w.cfg), w.levels, w.cfg)
+
+
 def gaze_pulse_minute_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per recording, the correlation of minute pupil dilation and fixation share with minute vitals."""
     w = workload(spark, folder)

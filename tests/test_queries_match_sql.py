@@ -67,6 +67,11 @@ CASES = {
     "gaze_metrics": (R.GAZE_METRICS, ["recording_id", "minute"]),
     "gaze_by_episode": (R.GAZE_BY_EPISODE, ["recording_id", "episode"]),
     "gaze_pulse_minute_correlation": (R.GAZE_PULSE_MINUTE_CORRELATION, ["recording_id"]),
+    "gaze_by_workload_level": (R.GAZE_BY_WORKLOAD_LEVEL, ["recording_id", "workload_level"]),
+    "hypoxemia_response_profile": (R.HYPOXEMIA_RESPONSE_PROFILE, ["severity", "offset_minute"]),
+    "unfiltered_hypoxemia_periods": (R.UNFILTERED_HYPOXEMIA_PERIODS, ["recording_id", "period"]),
+    "protocol_period_effects": (R.PROTOCOL_PERIOD_EFFECTS, ["protocol", "period", "measure"]),
+    "device_fault_report": (R.DEVICE_FAULT_REPORT, ["device_model"]),
 }
 
 SMALL_BLOCKS = WorkloadConfig(block_rows=64, time_block_s=600)
