@@ -23,9 +23,10 @@ from pulseframe.operators import (
     stats,
     study,
 )
-from pulseframe.plans.materialize import shared_folder
+from pulseframe.plans.materialize import materialize, shared_folder
 from pulseframe.plans.workload import Workload
 from pulseframe.sources import tables
+from pulseframe.sources.versions import write_groups
 
 KEY = "recording_id"
 
@@ -37,8 +38,12 @@ def workload(spark: SparkSession, folder: str, cfg: WorkloadConfig = DEFAULT) ->
 # --- valid samples and status -------------------------------------------------
 
 
-def clean_vital_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.clean_vital_samples(tables.vital_samples(spark, folder))
+def clean_vital_samples(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The valid samples; writes how many others each recording had, by reason."""
+    samples = tables.vital_samples(spark, folder)
+    dropped = clean.sample_reasons(samples)
+    _write_recordings(dropped, out_dir or f"{shared_folder(spark)}/clean_vital_samples", "dropped")
+    return clean.clean_vital_samples(samples)
 
 
 def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +146,17 @@ def workload_events(spark: SparkSession, folder: str) -> DataFrame:
     return workload(spark, folder).events
 
 
-def workload_level_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.workload_level_counts(workload(spark, folder).features)
+def _write_recordings(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
+    """Write ``rows`` as the current ones of their recordings (see ``sources.versions``) and return them."""
+    rows = materialize(rows)
+    write_groups(out_dir, KEY, rows.select(KEY).distinct(), {table: rows})
+    return rows
+
+
+def workload_level_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Count and write how many kept samples each recording spent at each level."""
+    counts = stats.workload_level_counts(workload(spark, folder).features)
+    return _write_recordings(counts, out_dir or f"{shared_folder(spark)}/workload_level_counts", "levels")
 
 
 def earliest_workload_events(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
@@ -412,27 +426,26 @@ def lowess_spo2_smooth(spark: SparkSession, folder: str) -> DataFrame:
     return lowess_smooth(w.features, w.cfg).select("sample_id", "spo2_smooth")
 
 
-def cognitive_workload_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole scoring job: every feature, level, cluster, segment and smoothed SpO2."""
+def cognitive_workload_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The whole scoring job: write every feature, level, cluster, segment and smoothed SpO2 per recording."""
     from pulseframe.operators.clustering import recording_state_clusters as fit
     from pulseframe.operators.smoothing import lowess_smooth
-    from pulseframe.plans.materialize import materialize
 
     w = workload(spark, folder)
     feats = materialize(w.features)
     clusters = fit(feats, w.cfg).select("sample_id", "cluster")
     smooth = lowess_smooth(feats, w.cfg).select("sample_id", "spo2_smooth")
-    return (
+    table = (
         feats.join(clusters, "sample_id", "left")
         .join(smooth, "sample_id", "left")
         .drop("kblock", "pulse_diff", "hour", "minute", "second")
     )
+    return _write_recordings(table, out_dir or f"{shared_folder(spark)}/cognitive_workload_features", "features")
 
 
 def recording_reports(spark: SparkSession, folder: str) -> DataFrame:
     from pulseframe.operators import clustering
     from pulseframe.plans import reports
-    from pulseframe.plans.materialize import materialize
 
     w = workload(spark, folder)
     feats = materialize(w.features)
@@ -456,7 +469,6 @@ def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     from pulseframe.operators.clustering import recording_state_clusters as fit
     from pulseframe.operators.smoothing import lowess_smooth
     from pulseframe.plans import reports
-    from pulseframe.plans.materialize import materialize
 
     w = workload(spark, folder)
     feats = materialize(w.features)
@@ -493,6 +505,13 @@ def ingest_gaze_files(spark: SparkSession, folder: str, out_dir: str | None = No
     )
 
 
+def score_uploaded_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Score every uploaded vitals file by itself, write its scored samples and report each file's result."""
+    from pulseframe.plans.uploads import score_files
+
+    return score_files(tables.landing_lines(spark, folder), out_dir or f"{shared_folder(spark)}/score_uploaded_files")
+
+
 def export_recording_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every recording's valid samples as CSV and count the lines written.
 

@@ -13,7 +13,8 @@ _staged: dict[str, DataFrame | None] = {}
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` is on, and ``path`` as it takes it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
@@ -40,7 +41,7 @@ def staging_path(spark: SparkSession) -> str:
     :func:`release`, at the latest when the session's JVM ends.
     """
     path = f"{shared_folder(spark)}/staged/{uuid.uuid4().hex}"
-    files, target = _file_system(spark, path)
+    files, target = file_system(spark, path)
     files.deleteOnExit(target)
     _staged[path] = None
     return path
@@ -67,12 +68,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Delete staged tables early, once all that is built on them is staged itself."""
     for path in [p for p, staged in _staged.items() if any(staged is t for t in tables)]:
-        files, target = _file_system(_staged.pop(path).sparkSession, path)
+        files, target = file_system(_staged.pop(path).sparkSession, path)
         files.delete(target, True)
 
 
 def release(spark: SparkSession) -> None:
     """Delete every table staged so far; call it once the results built on them are written."""
     while _staged:
-        files, target = _file_system(spark, _staged.popitem()[0])
+        files, target = file_system(spark, _staged.popitem()[0])
         files.delete(target, True)

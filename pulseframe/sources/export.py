@@ -11,9 +11,10 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def write_recording_csv(valid: DataFrame, out_dir: str) -> None:
     """Write samples as CSV (header ``timestamp,SpO2,pulse_rate``) under ``recording_id=<id>``.
 
-    Rows are sorted by time inside every file.  A long recording is written
-    by many tasks as several sorted files in its folder.  Dynamic partition
-    overwrite replaces exactly the folders of the recordings written.
+    Tasks take ranges of recordings and times, so a short recording is one
+    file and a long one several, written by different tasks.  Files of a
+    folder, read in the order of their names, hold the samples in order.
+    Dynamic partition overwrite replaces exactly the folders of the recordings written.
     """
     spark = valid.sparkSession
     rows = valid.select(
@@ -22,7 +23,9 @@ def write_recording_csv(valid: DataFrame, out_dir: str) -> None:
         F.col("spo2").alias("SpO2"),
         "pulse_rate",
         "sample_id",
-    ).sortWithinPartitions("recording_id", "timestamp", "sample_id").drop("sample_id")
+    )
+    order = ["recording_id", "timestamp", "sample_id"]
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("sample_id")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -51,12 +51,14 @@ class AlertLog:
         if before is None:
             events = now.withColumn("event", F.lit("alert"))
         else:
-            # a late episode renumbers those after it, so episodes are the same if their times overlap
+            # a late sample may renumber, split or join episodes, so they are matched by their times; an
+            # old episode that was split goes on in its first part, and the others are new
             old = before.select(*[F.col(c).alias(f"old_{c}") for c in (KEY, *values)])
             overlap = (F.col(KEY) == F.col(f"old_{KEY}")) & (F.col("start_ts") <= F.col("old_end_ts")) & (F.col("old_start_ts") <= F.col("end_ts"))
             same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in values])
-            matched = now.join(old, overlap, "left").groupBy(*ALERT_COLUMNS).agg(
-                F.count(f"old_{KEY}").alias("known"), F.max(same).alias("same")
+            goes_on = now.join(old, overlap).groupBy(KEY, *old.columns[1:]).agg(F.min("episode").alias("episode"))
+            matched = now.join(goes_on, [KEY, "episode"], "left").groupBy(*ALERT_COLUMNS).agg(
+                F.count("old_start_ts").alias("known"), F.max(same).alias("same")
             )
             event = F.when(F.col("known") == 0, "alert").when(~F.col("same"), "revision")
             events = matched.select(*ALERT_COLUMNS, event.alias("event")).filter(F.col("event").isNotNull())

@@ -12,6 +12,7 @@ import math
 import os
 import re
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -22,7 +23,7 @@ from pulseframe.operators import sql_definitions as R
 from pulseframe.operators.clustering import FEATURES, global_state_clusters
 from pulseframe.operators.smoothing import lowess_smooth
 from pulseframe.plans import jobs, reports
-from pulseframe.sources import landing
+from pulseframe.sources import files, landing, versions
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -295,12 +296,13 @@ def test_ingest_writes_are_idempotent_and_strict_mode_names_columns(spark, tmp_o
     ]
     lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
     for _ in range(2):
-        paths = landing.write_ingested_vitals(lines, tmp_out)
-    vitals = spark.read.parquet(paths["vitals"]).collect()
+        landing.write_ingested_vitals(lines, tmp_out)
+    read = lambda table: versions.read_rows(spark, tmp_out, table, "file_path")
+    vitals = read("vitals").collect()
     assert [(r.recording_id, r.line_no, r.spo2) for r in vitals] == [(7, 2, 97.0)]
-    quarantine = {(r.line_no, r.reason) for r in spark.read.parquet(paths["quarantine"]).collect()}
+    quarantine = {(r.line_no, r.reason) for r in read("quarantine").collect()}
     assert quarantine == {(3, "bad_timestamp"), (5, "bad_pulse_rate")}
-    status = {r.file_path: (r.status, list(r.missing)) for r in spark.read.parquet(paths["status"]).collect()}
+    status = {r.file_path: (r.status, list(r.missing)) for r in versions.read_groups(spark, tmp_out).collect()}
     assert status == {
         "in/rec_7/vitals_a.csv": ("accepted", []),
         "in/rec_8/vitals_b.csv": ("rejected", ["pulse_rate"]),
@@ -310,17 +312,79 @@ def test_ingest_writes_are_idempotent_and_strict_mode_names_columns(spark, tmp_o
     # a later upload for the same recording adds to it
     later = [("in/rec_7/vitals_c.csv", 1, "timestamp,SpO2,pulse_rate"), ("in/rec_7/vitals_c.csv", 2, "2024-01-02 10:00:00,95,70")]
     landing.write_ingested_vitals(spark.createDataFrame(later, lines.schema), tmp_out)
-    vitals = spark.read.parquet(paths["vitals"]).collect()
+    vitals = read("vitals").collect()
     assert sorted((r.recording_id, r.spo2) for r in vitals) == [(7, 95.0), (7, 97.0)]
-    assert spark.read.parquet(paths["status"]).count() == 3
+    assert versions.read_groups(spark, tmp_out).count() == 3
+    # a corrected upload leaves no old error, and one that is now rejected no old sample
+    again = [*rows[:2], rows[4][:2] + ("2024-01-01 10:01:00,96.5,81",), ("in/rec_7/vitals_c.csv", 1, "timestamp,SpO2")]
+    landing.write_ingested_vitals(spark.createDataFrame(again, lines.schema), tmp_out)
+    assert sorted((r.file_path[-5:], r.line_no) for r in read("vitals").collect()) == [("a.csv", 2), ("a.csv", 5)]
+    assert read("quarantine").count() == 0
+
+
+def test_a_failed_run_leaves_the_old_rows_readable(spark, tmp_out):
+    groups = spark.range(3).withColumnRenamed("id", "k")
+    versions.write_groups(tmp_out, "k", groups, {"t": groups.withColumn("v", F.lit(1))})
+    broken = groups.withColumn("v", F.when(F.col("k") == 2, F.raise_error(F.lit("broken"))).otherwise(F.lit(2)).cast("int"))
+    with pytest.raises(Exception, match="broken"):
+        versions.write_groups(tmp_out, "k", groups, {"t": broken})
+    assert [r.v for r in versions.read_rows(spark, tmp_out, "t", "k").collect()] == [1, 1, 1]
+    # a listing that was cut off doesn't count, and the next run passes it
+    os.makedirs(f"{tmp_out}/listings/00000002")
+    versions.write_groups(tmp_out, "k", groups.filter("k = 1"), {"t": groups.filter("k = 1").withColumn("v", F.lit(3))})
+    assert sorted((r.k, r.v) for r in versions.read_rows(spark, tmp_out, "t", "k").collect()) == [(0, 1), (1, 3), (2, 1)]
+
+
+def test_files_are_read_as_numbered_lines_across_splits(spark, tmp_out):
+    # made-up uploads
+    texts = {"rec_1/vitals_a.csv": "timestamp,SpO2\r\n" + "".join(f"line {i}\r\n" for i in range(5000)), "rec_2/vitals_b.csv": "h\n\nend", "rec_2/notes.txt": "no"}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{tmp_out}/{name}"), exist_ok=True)
+        with open(f"{tmp_out}/{name}", "w", newline="") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        rows = files.read_lines(spark, tmp_out).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r.file_path.split("/", 3)[3][-len("rec_1/vitals_a.csv") :], r.line_no): r.line for r in rows}
+    want = {(n, i): line for n, t in texts.items() if n.endswith("csv") for i, line in enumerate(t.removesuffix("\n").split("\n"), 1)}
+    assert got == want and len(rows) == len(want)
+
+
+def test_uploaded_files_are_scored_apart(spark, folder, tmp_out):
+    got = jobs.score_uploaded_files(spark, folder, tmp_out).toPandas()
+    parsed = jobs.ingest_vital_files(spark, folder).toPandas()
+    # each file's valid lines as a recording of their own, under the statement of the levels
+    paths = sorted(got["file_path"])
+    valid = parsed[parsed["valid"]]
+    con = duckdb.connect()
+    con.register("vital_samples", pd.DataFrame({
+        "sample_id": valid["file_path"].map(paths.index) * 1_000_000 + valid["line_no"], "recording_id": valid["file_path"].map(paths.index),
+        "ts": valid["ts"], "spo2": valid["spo2"], "pulse_rate": valid["pulse_rate"]}))
+    status = con.execute(R.VALIDATE_RECORDINGS).df().set_index("recording_id")
+    levels = con.execute(R.WORKLOAD_LEVEL_COUNTS).df().set_index(["recording_id", "workload_level"])["samples"]
+    lines = pd.read_parquet(os.path.join(folder, "landing_lines.parquet"))
+    assert set(paths) == {p for p in lines["file_path"] if p.split("/")[-1].startswith("vitals_")}
+    accepted = {p for p, *_ in parse_files(lines, "vitals_", landing.VITAL_COLUMNS)}
+    for r in got.itertuples():
+        i = paths.index(r.file_path)
+        kept = status["kept"].get(i, 0)
+        want = [status[c].get(i, 0) for c in ("valid", "outliers")] if kept else [0, 0]
+        assert [r.valid, r.outliers, r.kept] == [*want, kept]
+        assert [r.normal, r.elevated, r.high, r.critical] == [levels.get((i, level), 0) for level in ("Normal", "Elevated", "High", "Critical")]
+        assert r.status == ("ok" if kept >= 60 else "short" if kept else r.status)
+        assert (r.status == "empty" or r.file_path not in accepted) if not kept else True
+    written = versions.read_rows(spark, tmp_out, "features", "file_path")
+    assert written.count() == got["kept"].sum() and "workload_level" in written.columns
 
 
 def test_a_number_too_large_for_its_column_becomes_null(spark, tmp_out):
     # made-up upload with one oversized pixel position
     values = {c: "1" for c in landing.GAZE_COLUMNS} | {"timestamp": "2024-01-01 10:00:00.5", "left_eye_x": "99999999999"}
     rows = [("in/rec_7/eye_tracking_data_a.csv", 1, ",".join(values)), ("in/rec_7/eye_tracking_data_a.csv", 2, ",".join(values.values()))]
-    paths = landing.write_ingested_gaze(spark.createDataFrame(rows, "file_path string, line_no int, line string"), tmp_out)
-    row = spark.read.parquet(paths["gaze"]).first()
+    landing.write_ingested_gaze(spark.createDataFrame(rows, "file_path string, line_no int, line string"), tmp_out)
+    row = versions.read_rows(spark, tmp_out, "gaze", "file_path").first()
     assert (row.left_eye_x, row.left_eye_y, row.recording_id) == (None, 1, 7)
 
 
@@ -360,6 +424,11 @@ def test_export_round_trip_gives_valid_samples(spark, folder, tmp_out, small_blo
     a = back.sort_values(key).reset_index(drop=True)
     b = valid[key].sort_values(key).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+    # the files of each recording, in the order of their names, hold its samples in order
+    for recording, group in valid.sort_values(["recording_id", "position"]).groupby("recording_id"):
+        home = os.path.join(tmp_out, f"recording_id={recording}")
+        parts = [pd.read_csv(os.path.join(home, f)) for f in sorted(os.listdir(home)) if f.endswith(".csv")]
+        np.testing.assert_array_equal(pd.concat(parts)["pulse_rate"], group["pulse_rate"])
     first = [p for p in os.listdir(tmp_out) if p.startswith("recording_id=")][0]
     part = [f for f in os.listdir(os.path.join(tmp_out, first)) if f.endswith(".csv")][0]
     with open(os.path.join(tmp_out, first, part)) as fh:
