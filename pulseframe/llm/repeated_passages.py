@@ -11,7 +11,8 @@ same trigger, so they can only lie in phrases with equal trigger bytes.
 * All later places of a phrase repeat it whole.
 * Different phrases with the same trigger may still share strings, at the edges of a
   repeated passage.  Only their 100-byte strings are compared one by one, each
-  distinct phrase once.  Those are the neighbours that a suffix array would show.
+  distinct phrase once: equal ones have the same trigger hash and the same hash of
+  the whole string, 128 bits together.  Those are the neighbours that a suffix array would show.
 """
 
 from __future__ import annotations
@@ -108,10 +109,12 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, name, text, wanted in zip(batch["doc_id"], batch["unnamed"], batch["text"], batch["wanted"]):
             view = memoryview(text.as_py())
-            starts = np.concatenate([np.arange(w["first"], w["last"] + 1) for w in wanted.as_py()])
+            spans = [(w["trigger"], np.arange(w["first"], w["last"] + 1)) for w in wanted.as_py()]
+            starts = np.concatenate([s for _, s in spans])
+            triggers = np.repeat([t for t, _ in spans], [len(s) for _, s in spans])
             hashes = np.fromiter((digest(view[a : a + LENGTH]) for a in starts.tolist()), np.uint64, len(starts))
-            columns = [pa.repeat(doc_id, len(starts)), pa.repeat(name, len(starts)), pa.array(starts, pa.int32()), pa.array(hashes.view(np.int64))]
-            yield pa.record_batch(columns, ["doc_id", "unnamed", "first", "string"])
+            columns = [pa.repeat(doc_id, len(starts)), pa.repeat(name, len(starts)), pa.array(starts, pa.int32()), pa.array(triggers, pa.int64()), pa.array(hashes.view(np.int64))]
+            yield pa.record_batch(columns, ["doc_id", "unnamed", "first", "trigger", "string"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,15 +159,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     # strings of phrases that share a trigger with another phrase
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).filter("phrases > 1").select("trigger")
-    wanted = dictionary.join(shared, "trigger").select(F.col("at.place.doc_id").alias("of"), F.col("at.place.unnamed").alias("of_unnamed"), F.col("at.place.first").alias("first"), F.col("at.last").alias("last"))
+    wanted = dictionary.join(shared, "trigger").select(F.col("at.place.doc_id").alias("of"), F.col("at.place.unnamed").alias("of_unnamed"), F.col("at.place.first").alias("first"), F.col("at.last").alias("last"), "trigger")
     same_document = F.col("doc_id").eqNullSafe(F.col("of")) & F.col("unnamed").eqNullSafe(F.col("of_unnamed"))
-    wanted = wanted.groupBy("of", "of_unnamed").agg(F.collect_set(F.struct("first", "last")).alias("wanted"))
+    wanted = wanted.groupBy("of", "of_unnamed").agg(F.collect_set(F.struct("first", "last", "trigger")).alias("wanted"))
     strings = materialize(
-        texts.join(wanted, same_document).select("doc_id", "unnamed", "text", "wanted").mapInArrow(_strings, "doc_id bigint, unnamed string, first int, string bigint")
+        texts.join(wanted, same_document).select("doc_id", "unnamed", "text", "wanted").mapInArrow(_strings, "doc_id bigint, unnamed string, first int, trigger bigint, string bigint")
     )
     discard(dictionary)
-    earliest = materialize(strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    single = materialize(strings.join(earliest, "string").filter(place != F.col("earliest")).select("doc_id", "unnamed", "first", F.col("first").alias("last")))
+    earliest = materialize(strings.groupBy("trigger", "string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    single = materialize(strings.join(earliest, ["trigger", "string"]).filter(place != F.col("earliest")).select("doc_id", "unnamed", "first", F.col("first").alias("last")))
     discard(strings, earliest)
 
     repeats = whole.union(single).groupBy(F.col("doc_id").alias("of"), F.col("unnamed").alias("of_unnamed")).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))

@@ -285,6 +285,44 @@ def test_personal_data_spans(docs, made):
     assert got[ids["1.2.3.999 and a@b"]].spans == "" and got[ids["word"]].base_sha256 == sha(b"")
 
 
+SECRET_TEXTS = {  # made-up credentials and account numbers
+    'api_key = "9f8e7d6c5b4a39281706"': ["secret:11:31"],
+    "Token: abcdefghij0123456789.": ["secret:7:28"],
+    "password=short and the key: of it all": [],
+    "to DE89 3704 0044 0532 0130 00 please": ["account:3:30"],
+    "to DE88 3704 0044 0532 0130 00 please": [],
+}
+
+
+def test_secrets_and_accounts_are_added(spark):
+    texts = list(SECRET_TEXTS)
+    got = by_id(personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for i, text in enumerate(texts):
+        assert [s for s in got[i].spans.split(",") if s.split(":")[0] in ("secret", "account")] == SECRET_TEXTS[text]
+        assert got[i].base_sha256 == sha(b"") or got[i].n_card
+
+
+def test_base_spans_match_plain_patterns(spark):
+    draw = random.Random(8)
+    pieces = ["a.b@c.de", "x@y", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123-4567", "+1 2", "é日 ", "99", "..", "@", " "]
+    texts = ["".join(draw.choice(pieces) + draw.choice(["", " ", ",", "x"]) for _ in range(draw.choice([3, 20, 900]))) for _ in range(40)]
+
+    def luhn(digits):
+        return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    }
+    got = by_id(personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for i, text in enumerate(texts):
+        found = sorted((m.start(), k, name, m.end()) for k, (name, (p, good)) in enumerate(kinds.items()) for m in re.finditer(p, text) if good(m[0]))
+        assert got[i].base_sha256 == sha(",".join(f"{name}:{a}:{b}" for a, _, name, b in found).encode()), text[:200]
+
+
 def test_labelers_that_agree_are_trusted():
     counts = [((1, 1, 1, None, 1), False, 50), ((0, 0, 0, None, 0), False, 50), ((1, 1, 0, None, 1), False, 5)]
     prior, rates = personal_data.estimate_reliability(counts)
