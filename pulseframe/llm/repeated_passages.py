@@ -18,6 +18,8 @@ same trigger, so they can only lie in phrases with equal trigger bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.llm.text import unnamed, whole_text
+from pulseframe.llm.text import whole_text
 from pulseframe.plans.materialize import discard, materialize
 
 LENGTH = 100
@@ -98,8 +100,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bounds = np.concatenate([[0], np.cumsum([len(t) for t in part])]).astype(np.int64)
                 text_no, first, last, trigger, phrase = phrases(np.frombuffer(b"".join(part), np.uint8), bounds)
                 rows = pa.array(text_no + begin)
-                columns = [batch["doc_id"].take(rows), batch["unnamed"].take(rows), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(trigger, pa.int64()), pa.array(phrase, pa.int64())]
-                yield pa.record_batch(columns, ["doc_id", "unnamed", "first", "last", "trigger", "phrase"])
+                columns = [batch["nameless"].take(rows), batch["doc"].take(rows), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(trigger, pa.int64()), pa.array(phrase, pa.int64())]
+                yield pa.record_batch(columns, ["nameless", "doc", "first", "last", "trigger", "phrase"])
                 begin, size = i + 1, 0
 
 
@@ -107,14 +109,14 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every 100-byte string of the wanted phrases: its hash and place."""
     digest = xxhash.xxh64_intdigest
     for batch in batches:
-        for doc_id, name, text, wanted in zip(batch["doc_id"], batch["unnamed"], batch["text"], batch["wanted"]):
+        for nameless, doc, text, wanted in zip(batch["nameless"], batch["doc"], batch["text"], batch["wanted"]):
             view = memoryview(text.as_py())
             spans = [(w["trigger"], np.arange(w["first"], w["last"] + 1)) for w in wanted.as_py()]
             starts = np.concatenate([s for _, s in spans])
             triggers = np.repeat([t for t, _ in spans], [len(s) for _, s in spans])
             hashes = np.fromiter((digest(view[a : a + LENGTH]) for a in starts.tolist()), np.uint64, len(starts))
-            columns = [pa.repeat(doc_id, len(starts)), pa.repeat(name, len(starts)), pa.array(starts, pa.int32()), pa.array(triggers, pa.int64()), pa.array(hashes.view(np.int64))]
-            yield pa.record_batch(columns, ["doc_id", "unnamed", "first", "trigger", "string"])
+            columns = [pa.repeat(nameless, len(starts)), pa.repeat(doc, len(starts)), pa.array(starts, pa.int32()), pa.array(triggers, pa.int64()), pa.array(hashes.view(np.int64))]
+            yield pa.record_batch(columns, ["nameless", "doc", "first", "trigger", "string"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,36 +145,42 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     repeat a doc_id are one document delivered twice and lose the same bytes.
     Those without one come after all others and are told apart by their text.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text")).withColumn("unnamed", unnamed())
-    parse = texts.mapInArrow(_parsed, "doc_id bigint, unnamed string, first int, last int, trigger bigint, phrase bigint")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    # a document is known by its id or, without one, by a hash of its text
+    nameless = F.col("doc_id").isNull()
+    texts = texts.select("doc_id", "text", nameless.alias("nameless"), F.coalesce("doc_id", F.xxhash64("text")).alias("doc"))
+    parse = texts.mapInArrow(_parsed, "nameless boolean, doc bigint, first int, last int, trigger bigint, phrase bigint")
     # staged, as Spark splits a frequent trigger only in a join of plain tables
     met_again = materialize(parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trigger"))
     parse = materialize(parse.join(met_again, "trigger"))
     discard(met_again)
 
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "unnamed", "first")
+    place = F.struct("nameless", "doc", "first")
     dictionary = materialize(parse.groupBy("trigger", "phrase").agg(F.min(F.struct(place.alias("place"), "last")).alias("at"), F.count(F.lit(1)).alias("n")))
     # every later place of a phrase repeats all its strings
     repeated = dictionary.filter("n > 1").select("trigger", "phrase", F.col("at.place").alias("earliest"))
-    whole = materialize(parse.join(repeated, ["trigger", "phrase"]).filter(place != F.col("earliest")).select("doc_id", "unnamed", "first", "last"))
+    whole = materialize(parse.join(repeated, ["trigger", "phrase"]).filter(place != F.col("earliest")).select("nameless", "doc", "first", "last"))
     discard(parse)
 
     # strings of phrases that share a trigger with another phrase
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).filter("phrases > 1").select("trigger")
-    wanted = dictionary.join(shared, "trigger").select(F.col("at.place.doc_id").alias("of"), F.col("at.place.unnamed").alias("of_unnamed"), F.col("at.place.first").alias("first"), F.col("at.last").alias("last"), "trigger")
-    same_document = F.col("doc_id").eqNullSafe(F.col("of")) & F.col("unnamed").eqNullSafe(F.col("of_unnamed"))
-    wanted = wanted.groupBy("of", "of_unnamed").agg(F.collect_set(F.struct("first", "last", "trigger")).alias("wanted"))
+    wanted = dictionary.join(shared, "trigger").select("at.place.nameless", "at.place.doc", F.col("at.place.first").alias("first"), F.col("at.last").alias("last"), "trigger")
+    document = ["nameless", "doc"]
+    wanted = wanted.groupBy(*document).agg(F.collect_set(F.struct("first", "last", "trigger")).alias("wanted"))
     strings = materialize(
-        texts.join(wanted, same_document).select("doc_id", "unnamed", "text", "wanted").mapInArrow(_strings, "doc_id bigint, unnamed string, first int, trigger bigint, string bigint")
+        texts.join(wanted, document).select(*document, "text", "wanted").mapInArrow(_strings, "nameless boolean, doc bigint, first int, trigger bigint, string bigint")
     )
     discard(dictionary)
-    earliest = materialize(strings.groupBy("trigger", "string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    single = materialize(strings.join(earliest, ["trigger", "string"]).filter(place != F.col("earliest")).select("doc_id", "unnamed", "first", F.col("first").alias("last")))
+    earliest = materialize(strings.groupBy("string").agg(F.min(F.struct("nameless", "doc", "first", "trigger")).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    # two independent hashes must agree, that of the string and that of its trigger
+    same_place = reduce(and_, [F.col(c) == F.col(f"earliest.{c}") for c in ("nameless", "doc", "first")])
+    later = ~same_place & (F.col("trigger") == F.col("earliest.trigger"))
+    single = materialize(strings.join(earliest, "string").filter(later).select("nameless", "doc", "first", F.col("first").alias("last")))
     discard(strings, earliest)
 
-    repeats = whole.union(single).groupBy(F.col("doc_id").alias("of"), F.col("unnamed").alias("of_unnamed")).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
+    repeats = whole.union(single).groupBy(*document).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
     return (
-        texts.join(repeats, same_document, "left")
+        texts.join(repeats, document, "left")
         .select("doc_id", "text", "repeats")
         .mapInArrow(_cleaned, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     )
