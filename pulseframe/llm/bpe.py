@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.llm.pieces import encode_texts
+from pulseframe.llm.pieces import encode_texts, sliced
 from pulseframe.llm.text import whole_text
 
 # the split pattern that belongs to the rank files
@@ -187,7 +187,7 @@ def encode_documents(docs: DataFrame, rank_path: str, pattern: str = PATTERN, wi
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(rank_file.value, pattern)
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole)):
             ids, bounds = encode_texts(batch["text"], lambda pieces: [encoder.encode(p.decode()) for p in pieces])
             tokens = encoder.decode(ids)
             ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy(), dtype=np.int64)])[bounds]

@@ -7,7 +7,7 @@ piece by piece, and a piece that occurs often is encoded once per batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,15 @@ _VISIBLE = np.ones(256, bool)
 _VISIBLE[[*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
+SLICE_BYTES = 8 << 20
+
+
+def sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``SLICE_BYTES``, as the arrays made from a text are several times its size."""
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def starts_apart(piece: bytes) -> bool:
     """Whether a text may be cut before this piece, whatever stands there."""
     return len(piece) > 1 and piece[0] == 32 and bool(_VISIBLE[piece[1]])
@@ -24,7 +33,7 @@ def starts_apart(piece: bytes) -> bool:
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces of a binary array, and the number of pieces before each text and in all."""
-    texts = pa.concat_arrays([texts]) if texts.offset == 0 else pa.array(texts.to_pylist(), pa.binary())
+    texts = texts if texts.offset == 0 else texts.take(pa.array(np.arange(len(texts))))
     ends = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: ends[-1]]
     starts = np.zeros(len(data) + 1, bool)
