@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT, WorkloadConfig
-from pulseframe.functions.columns import finite, micros_between, seconds_between
+from pulseframe.functions.columns import finite, micros_between, seconds_between, truncate
 from pulseframe.operators.blocks import previous_row, running_total, spread_to_blocks
 from pulseframe.operators.clean import time_block
 from pulseframe.operators.episodes import condition_runs, hypoxemia_episodes, rows_in_intervals
@@ -92,6 +92,21 @@ def protocol_period_effects(
     return listed.join(effects, ["protocol", "period", "measure"], "left").fillna(0, ["recordings"])
 
 
+def complete_study_samples(valid: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The device feed together with the uploaded samples that it lacks.
+
+    ``uploaded`` holds parsed file lines (see ``sources.landing``).  Files
+    carry whole seconds, so a line repeats a feed sample of the same values
+    within its second; equal lines count once, however many files hold them.
+    """
+    key = [KEY, "ts", "spo2", "pulse_rate"]
+    lines = uploaded.filter(F.col("valid") & F.col(KEY).isNotNull()).select(*key).dropDuplicates()
+    known = valid.select(KEY, truncate("ts", "1 second").alias("ts"), "spo2", "pulse_rate").distinct()
+    feed = valid.select(KEY, "sample_id", *key[1:], F.lit("feed").alias("source"))
+    new = lines.join(known, key, "left_anti").withColumn("source", F.lit("file"))
+    return feed.unionByName(new, allowMissingColumns=True)
+
+
 def _long(measures: tuple[str, ...], value) -> Column:
     """One row per measure, as struct ``m`` of measure and value."""
     return F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), value(m).alias("value")) for m in measures])).alias("m")

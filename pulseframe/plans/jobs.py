@@ -505,6 +505,14 @@ def ingest_gaze_files(spark: SparkSession, folder: str, out_dir: str | None = No
     )
 
 
+def complete_study_samples(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return one sample table of the whole study, from the feed and the uploaded files."""
+    from pulseframe.sources.landing import ingest_vital_files as ingest
+
+    merged = study.complete_study_samples(workload(spark, folder).unranked, ingest(tables.landing_lines(spark, folder)))
+    return _write_recordings(merged, out_dir or f"{shared_folder(spark)}/complete_study_samples", "samples")
+
+
 def score_uploaded_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Score every uploaded vitals file by itself, write its scored samples and report each file's result."""
     from pulseframe.plans.uploads import score_files

@@ -379,6 +379,20 @@ def test_uploaded_files_are_scored_apart(spark, folder, tmp_out):
     assert written.count() == got["kept"].sum() and "workload_level" in written.columns
 
 
+def test_study_samples_hold_the_feed_and_what_only_files_have(spark, folder, tmp_out):
+    for _ in range(2):  # running again adds no repeats
+        got = jobs.complete_study_samples(spark, folder, tmp_out).toPandas()
+    assert versions.read_rows(spark, tmp_out, "samples", "recording_id").count() == len(got)
+    feed = duck(folder).execute(R.CLEAN_VITAL_SAMPLES).df()
+    assert sorted(got.loc[got["source"] == "feed", "sample_id"]) == sorted(feed["sample_id"])
+    known = set(zip(feed["recording_id"], feed["ts"].dt.floor("s"), feed["spo2"], feed["pulse_rate"]))
+    lines = jobs.ingest_vital_files(spark, folder).toPandas()
+    lines = lines[lines["valid"] & lines["recording_id"].notna()]
+    want = set(zip(lines["recording_id"], lines["ts"], lines["spo2"], lines["pulse_rate"])) - known
+    new = got[got["source"] == "file"]
+    assert len(new) == len(want) and set(zip(new["recording_id"], new["ts"], new["spo2"], new["pulse_rate"])) == want
+
+
 def test_a_number_too_large_for_its_column_becomes_null(spark, tmp_out):
     # made-up upload with one oversized pixel position
     values = {c: "1" for c in landing.GAZE_COLUMNS} | {"timestamp": "2024-01-01 10:00:00.5", "left_eye_x": "99999999999"}
