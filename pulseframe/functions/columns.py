@@ -32,6 +32,11 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.timestamp_diff("SECOND", epoch(), ts)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch, to order zone-less timestamps in windows over a span of time."""
+    return micros_between(epoch(), ts)
+
+
 def site_key(site: Column | str) -> Column:
     """Site name with surrounding white space removed and letters lower-cased."""
     site = F.col(site) if isinstance(site, str) else site

@@ -180,6 +180,21 @@ def latest_before(
     return found.withColumn(value, F.coalesce("_lb_here", "_lb_carry")[value]).drop(*[c for c in found.columns if c.startswith("_lb_")])
 
 
+def with_neighbours(df: DataFrame, block: str, width_s: int, before_s: int, after_s: int = 0) -> DataFrame:
+    """Time blocks that also hold their surroundings, so that windows of bounded time need no other block.
+
+    Each block of ``width_s`` seconds gets copies of the rows up to ``before_s``
+    before it and ``after_s`` after it.  ``own`` is false for these copies;
+    drop them once the windows are computed.
+    """
+    from pulseframe.functions.columns import epoch_seconds
+
+    at = epoch_seconds("ts")
+    needed = F.sequence(F.floor((at - after_s) / width_s).cast("long"), F.floor((at + before_s) / width_s).cast("long"))
+    copies = df.withColumn("_wn_home", F.col(block)).withColumn(block, F.explode(needed))
+    return copies.withColumn("own", F.col("_wn_home") == F.col(block)).drop("_wn_home")
+
+
 def interval_buckets(start: Column, end: Column, width_s: int) -> Column:
     """Array of the time buckets an interval ``[start, end]`` touches."""
     from pulseframe.functions.columns import epoch_seconds

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT, WorkloadConfig
 from pulseframe.functions.columns import epoch_seconds, micros_between, seconds_between, truncate
-from pulseframe.operators.blocks import latest_before, previous_row, spread_to_blocks
+from pulseframe.operators.blocks import latest_before, previous_row, running_total, spread_to_blocks
 from pulseframe.operators.clean import time_block
 from pulseframe.operators.episodes import rows_in_intervals
 from pulseframe.operators.stats import pearson
@@ -63,6 +63,52 @@ def frame_steps(gaze: DataFrame, cfg: WorkloadConfig = DEFAULT, fixation_px: flo
     )
 
 
+def gaze_fixations(
+    gaze: DataFrame,
+    cfg: WorkloadConfig = DEFAULT,
+    fixation_px: float = FIXATION_PX,
+    longest_step_ms: int = 200,
+    shortest_ms: int = 100,
+) -> DataFrame:
+    """Every fixation of a recording with its place and duration.
+
+    A fixation is a run of open-eyed frames with a known gaze point, each near
+    the one before in place and time, that lasts ``shortest_ms`` or longer.
+    Frames of one run may lie in several time blocks.
+    """
+    order = ["ts", "frame_number"]
+    frames = gaze.filter(F.col("ts").isNotNull()).withColumn("tblock", time_block("ts", cfg))
+    usable = (F.col("left_blink") == 0) & (F.col("right_blink") == 0) & ((F.col("gaze_x") != 0) | (F.col("gaze_y") != 0))
+    frames = (
+        frames.repartition(KEY, "tblock")
+        .dropDuplicates([KEY, "tblock", "frame_number"])
+        .select(KEY, "tblock", *order, "gaze_x", "gaze_y", usable.alias("usable"))
+    )
+    steps = previous_row(frames, [KEY], "tblock", order, ["ts", "gaze_x", "gaze_y", "usable"])
+    near = F.hypot(F.col("gaze_x") - F.col("prev_gaze_x"), F.col("gaze_y") - F.col("prev_gaze_y")) < fixation_px
+    follows = F.col("prev_usable") & near & (micros_between("prev_ts", "ts") <= longest_step_ms * 1000)
+    begins = F.col("usable") & ~F.coalesce(follows, F.lit(False))
+    runs = (
+        running_total(steps, [KEY], "tblock", order, begins.cast("int"), "run")
+        .filter("usable")
+        .groupBy(KEY, "run")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("frames"),
+            F.avg("gaze_x").alias("mean_x"),
+            F.avg("gaze_y").alias("mean_y"),
+        )
+        .withColumn("duration_ms", micros_between("start_ts", "end_ts") / F.lit(1000.0))
+        .filter(F.col("duration_ms") >= shortest_ms)
+        .withColumn("tblock", time_block("start_ts", cfg))
+    )
+    numbered = running_total(runs, [KEY], "tblock", ["run"], F.lit(1), "fixation")
+    return numbered.select(
+        KEY, F.col("fixation").cast("int").alias("fixation"), "start_ts", "end_ts", "duration_ms", "frames", "mean_x", "mean_y"
+    )
+
+
 def _measures(prefix: str = ""):
     return [
         F.count(F.lit(1)).alias(f"{prefix}frames"),

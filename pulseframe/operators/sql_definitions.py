@@ -698,3 +698,66 @@ faults AS (
          count(*) FILTER (WHERE off OR error OR bad) AS faulty
   FROM marked GROUP BY recording_id)""",
 )
+OXYGEN_DESATURATION_INDEX = statement(
+    WORKING_STEPS,
+    """SELECT recording_id, sum(recorded) / 3.6e9 AS hours,
+       count(*) FILTER (WHERE low AND NOT coalesce(prev_low, FALSE)) AS desaturations,
+       count(*) FILTER (WHERE low AND NOT coalesce(prev_low, FALSE)) / nullif(sum(recorded) / 3.6e9, 0) AS odi,
+       sum(CASE WHEN prev_spo2 < 90 THEN recorded ELSE 0 END) / nullif(sum(recorded), 0) AS share_below_90
+FROM steps GROUP BY recording_id""",
+    """marked AS (
+  SELECT *, coalesce(round(avg(spo2) OVER (PARTITION BY recording_id ORDER BY ts
+    RANGE BETWEEN INTERVAL 120 second PRECEDING AND INTERVAL 1 microsecond PRECEDING) - spo2, 6) >= 4, FALSE) AS low
+  FROM v),
+steps AS (
+  SELECT *, lag(low) OVER w AS prev_low, lag(spo2) OVER w AS prev_spo2,
+         CASE WHEN ts - lag(ts) OVER w <= INTERVAL 120 second THEN date_diff('microsecond', lag(ts) OVER w, ts) ELSE 0 END AS recorded
+  FROM marked WINDOW w AS (PARTITION BY recording_id ORDER BY ts, sample_id))""",
+)
+EVEN_RATE_VITALS = statement(
+    WORKING_STEPS,
+    """SELECT recording_id, slot_ts, spo2, pulse_rate, samples FROM slots
+UNION ALL
+SELECT recording_id, prev_ts + to_seconds(10 * k), prev_spo2 + (spo2 - prev_spo2) * k / n,
+       prev_pulse + (pulse_rate - prev_pulse) * k / n, 0
+FROM (SELECT *, unnest(range(1, n)) AS k FROM steps WHERE n <= 12)""",
+    """slots AS (
+  SELECT recording_id, time_bucket(INTERVAL 10 second, ts) AS slot_ts, avg(spo2) AS spo2,
+         avg(pulse_rate) AS pulse_rate, count(*) AS samples
+  FROM v GROUP BY ALL),
+steps AS (
+  SELECT *, lag(slot_ts) OVER w AS prev_ts, lag(spo2) OVER w AS prev_spo2, lag(pulse_rate) OVER w AS prev_pulse,
+         date_diff('second', lag(slot_ts) OVER w, slot_ts) // 10 AS n
+  FROM slots WINDOW w AS (PARTITION BY recording_id ORDER BY slot_ts))""",
+)
+COPIED_RECORDINGS = statement(
+    VALID_STEPS,
+    """SELECT n.recording_id, n.points, t.twin_id, coalesce(t.shared, 0) AS shared,
+       coalesce(t.shared, 0) / n.points AS shared_share, a.subject_code = b.subject_code AS same_subject
+FROM (SELECT recording_id, count(*) AS points FROM points GROUP BY ALL) n
+LEFT JOIN twins t USING (recording_id)
+LEFT JOIN recordings a ON a.recording_id = n.recording_id
+LEFT JOIN recordings b ON b.recording_id = t.twin_id""",
+    """points AS (SELECT DISTINCT recording_id, ts, spo2, pulse_rate FROM v),
+twins AS (
+  SELECT p.recording_id, q.recording_id AS twin_id, count(*) AS shared
+  FROM points p JOIN points q USING (ts, spo2, pulse_rate) WHERE p.recording_id <> q.recording_id
+  GROUP BY p.recording_id, q.recording_id
+  QUALIFY row_number() OVER (PARTITION BY p.recording_id ORDER BY count(*) DESC, q.recording_id) = 1)""",
+)
+GAZE_FIXATIONS = """WITH frames AS (
+  SELECT DISTINCT ON (recording_id, frame_number) *,
+         left_blink = 0 AND right_blink = 0 AND NOT (gaze_x = 0 AND gaze_y = 0) AS usable
+  FROM gaze_frames WHERE ts IS NOT NULL),
+steps AS (
+  SELECT *, usable AND lag(usable) OVER w AND ts - lag(ts) OVER w <= INTERVAL 200 millisecond
+         AND sqrt(pow(gaze_x - lag(gaze_x) OVER w, 2) + pow(gaze_y - lag(gaze_y) OVER w, 2)) < 50 AS follows
+  FROM frames WINDOW w AS (PARTITION BY recording_id ORDER BY ts, frame_number)),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE NOT coalesce(follows, FALSE)) OVER (
+    PARTITION BY recording_id ORDER BY ts, frame_number ROWS UNBOUNDED PRECEDING) AS run
+  FROM steps)
+SELECT recording_id, CAST(row_number() OVER (PARTITION BY recording_id ORDER BY run) AS INTEGER) AS fixation,
+       min(ts) AS start_ts, max(ts) AS end_ts, date_diff('microsecond', min(ts), max(ts)) / 1000 AS duration_ms,
+       count(*) AS frames, avg(gaze_x) AS mean_x, avg(gaze_y) AS mean_y
+FROM runs WHERE usable GROUP BY recording_id, run HAVING max(ts) - min(ts) >= INTERVAL 100 millisecond"""

@@ -15,11 +15,14 @@ from pulseframe.config import DEFAULT, WorkloadConfig
 from pulseframe.operators import (
     clean,
     cohorts,
+    copies,
+    early_warning,
     episodes,
     gaze,
     outliers,
     periods,
     quality,
+    sampling,
     stats,
     study,
 )
@@ -35,6 +38,12 @@ def workload(spark: SparkSession, folder: str, cfg: WorkloadConfig = DEFAULT) ->
     return Workload(tables.vital_samples(spark, folder), cfg)
 
 
+def working_devices(spark: SparkSession, folder: str) -> Workload:
+    """The workload without samples of a probe that was off or a device that reported an error."""
+    w = workload(spark, folder)
+    return Workload(study.without_faults(w.samples), w.cfg)
+
+
 # --- valid samples and status -------------------------------------------------
 
 
@@ -292,8 +301,36 @@ def episode_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def hypoxemia_response_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The mean course of SpO2 and pulse around the onset of hypoxemia, over samples of working devices."""
-    w = workload(spark, folder)
-    return study.hypoxemia_response_profile(Workload(study.without_faults(w.samples), w.cfg).valid, w.cfg)
+    w = working_devices(spark, folder)
+    return study.hypoxemia_response_profile(w.valid, w.cfg)
+
+
+def oxygen_desaturation_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Desaturations per recorded hour against each recording's own moving baseline."""
+    w = working_devices(spark, folder)
+    return sampling.oxygen_desaturation_index(w.unranked, w.cfg)
+
+
+def even_rate_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """All recordings at one row per ten seconds, whatever the rate of their oximeter."""
+    w = working_devices(spark, folder)
+    return sampling.even_rate_vitals(w.unranked, w.cfg)
+
+
+def hypoxemia_early_warning(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The risk of hypoxemia within five minutes, for each minute, learned from other subjects.
+
+    Writes the model, which ``early_warning.score_minutes`` applies to new
+    recordings, and how well the risks tell the minutes of unseen subjects apart.
+    """
+    w = working_devices(spark, folder)
+    minutes = materialize(early_warning.warning_minutes(w.unranked, w.cfg).filter(F.col("label").isNotNull()))
+    model = materialize(early_warning.fit_warning_model(minutes))
+    scored = materialize(early_warning.risk_from_other_subjects(minutes, tables.recordings(spark, folder), model))
+    name = F.lit("hypoxemia_early_warning").alias("model")
+    results = {"states": model.select(name, "*"), "separation": early_warning.separation(scored).select(name, "*")}
+    write_groups(out_dir or f"{shared_folder(spark)}/hypoxemia_early_warning", "model", spark.range(1).select(name), results)
+    return scored.select(KEY, "minute", "label", "risk")
 
 
 def time_in_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,6 +365,11 @@ def device_fault_report(spark: SparkSession, folder: str) -> DataFrame:
     return study.device_fault_report(w.samples, tables.recordings(spark, folder), w.valid, w.cfg)
 
 
+def copied_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each recording, the other one that holds most of the same data."""
+    return copies.copied_recordings(materialize(workload(spark, folder).unranked), tables.recordings(spark, folder))
+
+
 # --- sites and subjects ---------------------------------------------------------------------
 
 
@@ -362,6 +404,11 @@ def gaze_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return gaze.gaze_metrics(gaze.frame_steps(tables.gaze_frames(spark, folder)))
 
 
+def gaze_fixations(spark: SparkSession, folder: str) -> DataFrame:
+    w = workload(spark, folder)
+    return gaze.gaze_fixations(tables.gaze_frames(spark, folder), w.cfg)
+
+
 def gaze_by_episode(spark: SparkSession, folder: str) -> DataFrame:
     w = workload(spark, folder)
     steps = gaze.frame_steps(tables.gaze_frames(spark, folder), w.cfg)

@@ -72,6 +72,10 @@ CASES = {
     "unfiltered_hypoxemia_periods": (R.UNFILTERED_HYPOXEMIA_PERIODS, ["recording_id", "period"]),
     "protocol_period_effects": (R.PROTOCOL_PERIOD_EFFECTS, ["protocol", "period", "measure"]),
     "device_fault_report": (R.DEVICE_FAULT_REPORT, ["device_model"]),
+    "oxygen_desaturation_index": (R.OXYGEN_DESATURATION_INDEX, ["recording_id"]),
+    "even_rate_vitals": (R.EVEN_RATE_VITALS, ["recording_id", "slot_ts"]),
+    "copied_recordings": (R.COPIED_RECORDINGS, ["recording_id"]),
+    "gaze_fixations": (R.GAZE_FIXATIONS, ["recording_id", "fixation"]),
 }
 
 SMALL_BLOCKS = WorkloadConfig(block_rows=64, time_block_s=600)
