@@ -17,6 +17,7 @@ same trigger, so they can only lie in phrases with equal trigger bytes.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_
@@ -34,6 +35,7 @@ LENGTH = 100
 # long enough that texts rarely share a trigger by chance
 TRIGGER_BYTES = 48
 SLICE_BYTES = 128 << 10  # the arrays made from a slice fit in a processor's cache
+STRINGS_AT_ONCE = 1 << 17  # of the strings compared one by one, those hashed together
 
 _BYTE_HASH = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
@@ -109,30 +111,46 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every 100-byte string of the wanted phrases: its hash and place."""
     digest = xxhash.xxh64_intdigest
     for batch in batches:
-        for nameless, doc, text, wanted in zip(batch["nameless"], batch["doc"], batch["text"], batch["wanted"]):
-            view = memoryview(text.as_py())
-            spans = [(w["trigger"], np.arange(w["first"], w["last"] + 1)) for w in wanted.as_py()]
-            starts = np.concatenate([s for _, s in spans])
-            triggers = np.repeat([t for t, _ in spans], [len(s) for _, s in spans])
-            hashes = np.fromiter((digest(view[a : a + LENGTH]) for a in starts.tolist()), np.uint64, len(starts))
-            columns = [pa.repeat(nameless, len(starts)), pa.repeat(doc, len(starts)), pa.array(starts, pa.int32()), pa.array(triggers, pa.int64()), pa.array(hashes.view(np.int64))]
+        text, wanted = batch["text"], batch["wanted"]
+        begins = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text)]
+        view = memoryview(text.buffers()[2])
+        first, last, trigger = (f.to_numpy() for f in wanted.flatten().flatten())
+        row = np.repeat(np.arange(len(text)), wanted.value_lengths().to_numpy())
+        ends = np.cumsum(last - first + 1, dtype=np.int64)
+        cuts = np.searchsorted(ends, np.arange(0, ends[-1], STRINGS_AT_ONCE), "right")
+        for a, b in itertools.pairwise([*np.unique(cuts), len(ends)]):
+            sizes = last[a:b] - first[a:b] + 1
+            starts = np.repeat(first[a:b] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            rows = np.repeat(row[a:b], sizes)
+            places = (begins[rows] + starts).tolist()
+            hashes = np.fromiter((digest(view[p : p + LENGTH]) for p in places), np.uint64, len(places))
+            columns = [batch["nameless"].take(pa.array(rows)), batch["doc"].take(pa.array(rows)), pa.array(starts, pa.int32())]
+            columns += [pa.array(np.repeat(trigger[a:b], sizes)), pa.array(hashes.view(np.int64))]
             yield pa.record_batch(columns, ["nameless", "doc", "first", "trigger", "string"])
 
 
+def _without(text: bytes, repeats: np.ndarray) -> tuple[bytes, int]:
+    """``text`` without the repeated strings, and the number of runs removed.
+
+    A repeat is a range of starts: the first in the upper half of a number, the last in the lower.
+    """
+    if not len(repeats):
+        return text, 0
+    repeats = np.sort(repeats)
+    first, end = repeats >> 32, np.maximum.accumulate((repeats & 0xFFFFFFFF) + LENGTH)
+    new = np.flatnonzero(first[1:] > end[:-1]) + 1
+    removed_from = [*first[np.append(0, new)].tolist(), len(text)]
+    kept_from = [0, *end[np.append(new - 1, len(end) - 1)].tolist()]
+    return b"".join([text[a:b] for a, b in zip(kept_from, removed_from)]), len(new) + 1
+
+
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, removed, spans = [], [], []
-        for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
-            parts, at, runs = [], 0, 0
-            for repeat in sorted(repeats or (), key=lambda r: r["first"]):
-                if repeat["first"] > at or not runs:
-                    parts.append(text[at : repeat["first"]])
-                    runs += 1
-                at = max(at, repeat["last"] + LENGTH)
-            kept.append(b"".join([*parts, text[at:]]))
-            removed.append(len(text) - len(kept[-1]))
-            spans.append(runs)
-        columns = [batch["doc_id"], *[pa.array(x, pa.int64()) for x in (map(len, batch["text"].to_pylist()), removed, spans)], pa.array(kept, pa.binary())]
+        sizes, repeats = batch["repeats"].value_lengths().fill_null(0).to_numpy(), batch["repeats"].flatten().to_numpy()
+        texts, ends = batch["text"].to_pylist(), np.cumsum(sizes)
+        kept, spans = zip(*[_without(t, repeats[e - n : e]) for t, n, e in zip(texts, sizes, ends)]) if texts else ((), ())
+        removed = [len(t) - len(k) for t, k in zip(texts, kept)]
+        columns = [batch["doc_id"], *[pa.array(x, pa.int64()) for x in (map(len, texts), removed, spans)], pa.array(kept, pa.binary())]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -149,11 +167,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     # a document is known by its id or, without one, by a hash of its text
     nameless = F.col("doc_id").isNull()
     texts = texts.select("doc_id", "text", nameless.alias("nameless"), F.coalesce("doc_id", F.xxhash64("text")).alias("doc"))
-    parse = texts.mapInArrow(_parsed, "nameless boolean, doc bigint, first int, last int, trigger bigint, phrase bigint")
+    parsed = materialize(texts.mapInArrow(_parsed, "nameless boolean, doc bigint, first int, last int, trigger bigint, phrase bigint"))
     # staged, as Spark splits a frequent trigger only in a join of plain tables
-    met_again = materialize(parse.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trigger"))
-    parse = materialize(parse.join(met_again, "trigger"))
-    discard(met_again)
+    met_again = materialize(parsed.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("trigger"))
+    parse = materialize(parsed.join(met_again, "trigger"))
+    discard(parsed, met_again)
 
     place = F.struct("nameless", "doc", "first")
     dictionary = materialize(parse.groupBy("trigger", "phrase").agg(F.min(F.struct(place.alias("place"), "last")).alias("at"), F.count(F.lit(1)).alias("n")))
@@ -178,7 +196,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     single = materialize(strings.join(earliest, "string").filter(later).select("nameless", "doc", "first", F.col("first").alias("last")))
     discard(strings, earliest)
 
-    repeats = whole.union(single).groupBy(*document).agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
+    starts = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
+    repeats = whole.union(single).groupBy(*document).agg(F.collect_list(starts).alias("repeats"))
     return (
         texts.join(repeats, document, "left")
         .select("doc_id", "text", "repeats")
