@@ -1,18 +1,19 @@
-"""Scoring texts with a word-pair language model in a log-frequency Bloom filter.
-
-The filter holds the count of each pair of neighbouring words on a logarithmic
-scale: a pair of level q is entered q times, as (pair, 1) to (pair, q).  A
-reader probes level after level until one is missing, and knows the count up
-to a factor of two without any pair being stored.  The filter lies in parts,
-whose number grows with the corpus.  It is never gathered in one place: each
-block of documents sends its distinct pairs to the parts that may hold them,
-and gets their levels back.  So every pair is kept at every size, those seen
-once included, and the work grows in line with the corpus.
-
-A token's probability mixes the pair's share of its first word with the plain
-frequency of the token, so unseen pairs are never impossible.  Plain
-frequencies are exact: each block of documents gets the counts of its own
-words by a join.
+"""Scoring texts with a word n-gram model in a log-frequency Bloom filter.
+
+The filter holds the count of each run of two or three words (a gram) on a
+logarithmic scale: a gram of level q is entered q times, as (gram, 1) to
+(gram, q).  A reader probes level after level until one is missing, and knows
+the count up to a factor of two without any gram being stored.  The filter
+lies in parts, whose number grows with the corpus.  It is never gathered in
+one place: each block of documents sends its distinct grams to the parts that
+may hold them, and gets their levels back.  So every gram is kept at every
+size, those seen once included, and the work grows in line with the corpus.
+
+A token's probability is its share of what followed the two words before it,
+drawn towards its share after one word, and that towards its plain frequency.
+The rarer a context, the less it counts, so unseen grams are never impossible
+and a text seen twice is likelier than one seen once.  Plain frequencies are
+exact: each block of documents gets the counts of its own words by a join.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from pulseframe.plans.materialize import discard, materialize
 
 END = "\n"  # no word holds white space
 HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 7, 2
-PAIR_WEIGHT = 0.4
+# a context seen this often counts as much as the shorter one, after one word and after two
+PAIR_PRIOR, TRIPLE_PRIOR = 400, 20
 BITS_PER_ENTRY, PROBES = 10, 4
 BLOCK_BYTES = 16 << 20
 
@@ -58,17 +60,23 @@ class _Tokens:
         self.codes = np.insert(coded.indices.to_numpy(), ends, len(self.words) - 1).astype(np.int64)
         self.bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
 
-    def pairs(self) -> np.ndarray:
-        """A hash for each token and the one before it; the first follows END."""
+    def grams(self) -> np.ndarray:
+        """A hash for each token with the one before it, then for each with the two before it.
+
+        A text begins after END, so no gram reaches into the text before.
+        """
         hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in self.words), np.uint64, len(self.words))
         before = np.concatenate([[len(self.words) - 1], self.codes[:-1]])
-        return _mix(_mix(hashes, 1)[before] + hashes[self.codes], 2)
+        pairs = _mix(_mix(hashes, 1)[before] + hashes[self.codes], 2)
+        context = np.concatenate([pairs[:1], pairs[:-1]])
+        context[self.bounds[:-1]] = 0
+        return np.concatenate([pairs, _mix(_mix(context, 1) + hashes[self.codes], 2)])
 
 
-def _places(pairs: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
     """Bit numbers to set or probe in a part of ``size`` bits."""
     for probe in range(PROBES):
-        yield _mix(pairs, 100 * level + probe + 3) % np.uint64(size)
+        yield _mix(grams, 100 * level + probe + 3) % np.uint64(size)
 
 
 def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -77,10 +85,27 @@ def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+def _steps(places: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """Sorted 32-bit numbers as cells of steps from one to the next: lower halves, upper halves.
+
+    Steps are small, so the upper halves are nearly all zero and take little room once compressed.
+    """
+    steps = np.diff(places, prepend=places[:1])
+    steps[bounds[:-1]] = places[bounds[:-1]]
+    return [_cut(steps.astype(np.uint16), bounds), _cut((steps >> np.uint32(16)).astype(np.uint16), bounds)]
+
+
+def _grams(table: pa.Table) -> list[np.ndarray]:
+    """The places of each row's grams in their part."""
+    halves = zip(table["low"].to_pylist(), table["high"].to_pylist())
+    steps = (np.frombuffer(low, np.uint16) + (np.frombuffer(high, np.uint16).astype(np.uint32) << np.uint32(16)) for low, high in halves)
+    return [np.cumsum(s, dtype=np.uint32) for s in steps]
+
+
 def _block_terms(parts: int):
-    """The distinct words and pairs of a block with their counts in its training texts.
+    """The distinct words and grams of a block with their counts in its training texts.
 
-    Words have a row each; pairs have one for each part of the filter.
+    Words have a row each; grams have one for each part of the filter.
     """
 
     def counted(table: pa.Table) -> pa.Table:
@@ -91,51 +116,55 @@ def _block_terms(parts: int):
         n_words = np.bincount(tokens.codes[training], minlength=len(tokens.words))
         words = [block(len(n_words)), pa.array(tokens.words, pa.string()), pa.array(n_words, pa.int64())]
 
-        pairs, which = np.unique(tokens.pairs(), return_inverse=True)
-        n_pairs = np.bincount(which[training], minlength=len(pairs)).astype(np.int32)
-        # the upper half of a hash names the part, so sorted pairs lie part by part
-        part, starts = np.unique((pairs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
-        bounds = np.append(starts, len(pairs))
-        # within a part, 32 bits tell pairs apart far better than the filter does
-        cells = [_cut(pairs.astype(np.uint32), bounds), _cut(n_pairs, bounds)]
-        rows = pa.table([block(len(part)), pa.array(part.astype(np.int32)), *cells], ["block", "part", "pairs", "counts"])
+        grams, which = np.unique(tokens.grams(), return_inverse=True)
+        n_grams = np.bincount(which[np.tile(training, 2)], minlength=len(grams)).astype(np.int32)
+        # a hash times the number of parts is the part and 32 bits of a place in it, so sorted grams lie part by part;
+        # those bits tell grams apart far better than the filter does
+        halves = grams >> np.uint64(32), grams & np.uint64(0xFFFFFFFF)
+        places = halves[0] * np.uint64(parts) + (halves[1] * np.uint64(parts) >> np.uint64(32))
+        part, starts = np.unique(places >> np.uint64(32), return_index=True)
+        bounds = np.append(starts, len(grams))
+        cells = [*_steps(places.astype(np.uint32), bounds), _cut(n_grams, bounds)]
+        rows = pa.table([block(len(part)), pa.array(part.astype(np.int32)), *cells], ["block", "part", "low", "high", "counts"])
         return pa.concat_tables([pa.table(words, ["block", "word", "n"]), rows], promote_options="default")
 
     return counted
 
 
-def _filter_part(table: pa.Table) -> pa.Table:
-    """One part of the filter, from its pairs in all blocks."""
-    pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint32)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
-    distinct, which = np.unique(pairs, return_inverse=True)
-    distinct = distinct.astype(np.uint64)
-    levels = np.frexp(np.bincount(which, counts))[1]  # 1, 2-3, 4-7, ...; 0 for held-out texts alone
-    bits = np.zeros(max(64, int(levels.sum()) * BITS_PER_ENTRY // 8 * 8), bool)
-    for level in range(1, int(levels.max()) + 1):
-        for place in _places(distinct[levels >= level], level, len(bits)):
-            bits[place] = True
-    return pa.table([table["part"][:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["part", "bits"])
+def _filter_part(bits_per_entry: int):
+    """One part of the filter, from its grams in all blocks."""
+
+    def built(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
+        distinct, which = np.unique(np.concatenate(_grams(table)), return_inverse=True)
+        distinct = distinct.astype(np.uint64)
+        levels = np.frexp(np.bincount(which, counts))[1]  # 1, 2-3, 4-7, ...; 0 for held-out texts alone
+        bits = np.zeros(max(64, int(levels.sum()) * bits_per_entry // 8 * 8), bool)
+        for level in range(1, int(levels.max()) + 1):
+            for place in _places(distinct[levels >= level], level, len(bits)):
+                bits[place] = True
+        return pa.table([table["part"][:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["part", "bits"])
+
+    return built
 
 
-def _probe(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The level of each pair in one part of the filter; 0 if it isn't held."""
-    levels, left, level = np.zeros(len(pairs), np.int8), np.arange(len(pairs)), 0
+def _probe(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The level of each gram in one part of the filter; 0 if it isn't held."""
+    levels, left, level = np.zeros(len(grams), np.int8), np.arange(len(grams)), 0
     while len(left):
         level += 1
         for probe in range(PROBES):
-            place = _mix(pairs[left], 100 * level + probe + 3) % np.uint64(8 * len(bits))
+            place = _mix(grams[left], 100 * level + probe + 3) % np.uint64(8 * len(bits))
             left = left[bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1]
         levels[left] = level
     return levels
 
 
-def _pair_levels(asked: pa.Table, part: pa.Table) -> pa.Table:
-    """The levels of the pairs that each block asks one part for, in the same order."""
-    cells = asked["pairs"].to_pylist()
-    pairs = np.frombuffer(b"".join(cells), np.uint32).astype(np.uint64)
-    levels = _probe(np.frombuffer(part["bits"][0].as_py(), np.uint8), pairs)
-    bounds = np.cumsum([0, *map(len, cells)]) // 4
+def _gram_levels(asked: pa.Table, part: pa.Table) -> pa.Table:
+    """The levels of the grams that each block asks one part for, in the same order."""
+    cells = _grams(asked)
+    levels = _probe(np.frombuffer(part["bits"][0].as_py(), np.uint8), np.concatenate(cells).astype(np.uint64))
+    bounds = np.cumsum([0, *map(len, cells)])
     return pa.table([asked["block"], asked["part"], _cut(levels, bounds)], ["block", "part", "levels"])
 
 
@@ -144,12 +173,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % HELD_OUT_MODULUS == HELD_OUT_REMAINDER
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, bits_per_entry: int = BITS_PER_ENTRY) -> DataFrame:
     """One row per document with its log10 probability under two models.
 
     Columns: doc_id, held_out, n_tokens, n_known (tokens seen in training),
-    train_tokens, base_score (add-one word frequencies) and score (the pair
-    model).  Words are lower-cased in A-Z; the end of a text is a token too,
+    train_tokens, base_score (add-one word frequencies) and score (the n-gram
+    model).  With 10 bits per entry of the filter, about one unseen gram in a
+    hundred counts as seen once.  Words are lower-cased in A-Z; the end of a text is a token too,
     so a null or empty one has one.  ``docs`` needs ``doc_id`` and ``text``;
     repeated rows are learned from and scored each.
     """
@@ -158,19 +188,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    schema = "block int, word string, n bigint, part int, pairs binary, counts binary"
+    schema = "block int, word string, n bigint, part int, low binary, high binary, counts binary"
     terms = materialize(blocked.groupBy("block").applyInArrow(_block_terms(blocks), schema))
-    pairs = terms.filter("part is not null").select("block", "part", "pairs", "counts")
-    pair_filter = pairs.select("part", "pairs", "counts").groupBy("part").applyInArrow(_filter_part, "part int, bits binary")
-    asked = pairs.select("block", "part", "pairs").groupBy("part").cogroup(pair_filter.groupBy("part"))
-    levels = materialize(asked.applyInArrow(_pair_levels, "block int, part int, levels binary"))
+    grams = terms.filter("part is not null").select("block", "part", "low", "high", "counts")
+    gram_filter = materialize(grams.drop("block").groupBy("part").applyInArrow(_filter_part(bits_per_entry), "part int, bits binary"))
+    asked = grams.drop("counts").groupBy("part").cogroup(gram_filter.groupBy("part"))
+    levels = materialize(asked.applyInArrow(_gram_levels, "block int, part int, levels binary"))
 
     words = terms.filter("word is not null").select("block", "word", "n")
     totals = materialize(words.groupBy("word").agg(F.sum("n").alias("total")))
     # N and V, from the words' totals
     n_all, n_distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
     known = materialize(words.join(totals, "word").select("block", "word", "total"))
-    discard(terms, totals)
+    discard(terms, gram_filter, totals)
     learned = known.unionByName(levels, allowMissingColumns=True)
 
     def scored(table: pa.Table, model: pa.Table) -> pa.Table:
@@ -183,12 +213,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
         base = (counts + 1) / (n_all + n_distinct + 1)
         before = np.concatenate([counts[-1:], counts[:-1]])
         before[tokens.bounds[:-1]] = counts[tokens.bounds[1] - 1]  # a text begins after an end
-        held = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.int8)  # in the order of the sorted pairs
-        levels = held[np.unique(tokens.pairs(), return_inverse=True)[1]]
+        held = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.int8)  # in the order of the sorted grams
+        levels = held[np.unique(tokens.grams(), return_inverse=True)[1]]
         # the middle of the range that the count lies in
-        pairs = np.where(levels > 0, 1.5 * 2.0 ** (levels - 1.0) - 0.5, 0.0)
-        share = np.minimum(pairs, np.minimum(counts, before)) / np.maximum(before, 1)
-        mixed = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * base)
+        pairs, triples = np.split(np.where(levels > 0, 1.5 * 2.0 ** (levels - 1.0) - 0.5, 0.0), 2)
+        pairs = np.minimum(pairs, np.minimum(counts, before))
+        context = np.concatenate([pairs[-1:], pairs[:-1]])
+        context[tokens.bounds[:-1]] = before[tokens.bounds[:-1]]
+        triples = np.minimum(triples, np.minimum(pairs, context))
+        mixed = (pairs + PAIR_PRIOR * base) / (before + PAIR_PRIOR)
+        mixed = np.log10((triples + TRIPLE_PRIOR * mixed) / (context + TRIPLE_PRIOR))
         sums = lambda x: np.add.reduceat(x, tokens.bounds[:-1])
         columns = [table["doc_id"], table["held_out"], np.diff(tokens.bounds), sums((counts > 0).astype(np.int64)), np.full(len(table), n_all), sums(np.log10(base)), sums(mixed)]
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]

@@ -339,14 +339,56 @@ def test_language_model_scores(spark, docs, made):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out(i), len(words), sum(w in counts for w in words), total)
         assert r.base_score == pytest.approx(base)
-    # made-up language in which each word decides the next: pairs must predict better than words alone
+    # made-up language in which each word decides the next: grams must predict better than words alone
     ring = [(i, " ".join(f"w{(i + k) % 50}" for k in range(60))) for i in range(80)]
     rows = language_model.score_documents(spark.createDataFrame(ring, "doc_id long, text string")).filter("held_out").collect()
     assert rows and all(r.score > r.base_score + 10 for r in rows)
 
 
-def test_the_pair_filter_is_never_sent_whole(spark, docs, monkeypatch):
-    # a filter that one process must hold has to drop pairs once the corpus is large
+def test_scores_match_a_model_of_plain_counts(spark, docs, made):
+    tokens = lambda t: ["\n", "\n"] + re.findall("[^\x20\x09-\x0d]+", (t or "").lower()) + ["\n"]
+    grams = [collections.Counter() for _ in range(4)]
+    for i, t in made:
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            w = tokens(t)
+            for n in (1, 2, 3):
+                grams[n].update(tuple(w[k - n + 1 : k + 1]) for k in range(2, len(w)))
+    total, distinct = sum(grams[1].values()), len(grams[1])
+
+    def middle(gram):  # of the counts 1, 2-3, 4-7, ... that the gram's count is among
+        level = grams[len(gram)][gram].bit_length()
+        return 1.5 * 2 ** (level - 1) - 0.5 if level else 0
+
+    def chance(a, b, c, first):
+        before = grams[1][b,]
+        base = (grams[1][c,] + 1) / (total + distinct + 1)
+        pair = min(middle((b, c)), before, grams[1][c,])
+        context = before if first else min(middle((a, b)), grams[1][a,], before)
+        after_one = (pair + language_model.PAIR_PRIOR * base) / (before + language_model.PAIR_PRIOR)
+        triple = min(middle((a, b, c)), pair, context)
+        return (triple + language_model.TRIPLE_PRIOR * after_one) / (context + language_model.TRIPLE_PRIOR)
+
+    # a large filter, so that hardly any unseen gram seems to be in it
+    rows = by_id(language_model.score_documents(docs, bits_per_entry=200))
+    for i, t in made:
+        w = tokens(t)
+        want = sum(math.log10(chance(*w[k - 2 : k + 1], k == 2)) for k in range(2, len(w)))
+        assert rows[i].score == pytest.approx(want, rel=1e-3)
+
+
+def test_a_text_seen_twice_is_likelier_than_one_seen_once(spark):
+    # made-up texts whose words occur in no other text
+    learned = [i for i in range(60) if zlib.crc32(str(i).encode()) % 7 != 2]
+    text = {i: " ".join(f"w{i // 2 if i < 30 else i}x{k}" for k in range(40)) for i in learned}
+    copies = collections.Counter(text.values())
+    rows = by_id(language_model.score_documents(spark.createDataFrame(list(text.items()), "doc_id long, text string")))
+    twice = [rows[i].score for i in learned if copies[text[i]] == 2]
+    once = [rows[i].score for i in learned if copies[text[i]] == 1]
+    assert twice and once and min(twice) > max(once)
+
+
+def test_the_filter_is_never_sent_whole(spark, docs, monkeypatch):
+    # a filter that one process must hold has to drop grams once the corpus is large
     def refuse(*_):
         raise AssertionError("the filter must stay in its parts")
 
@@ -354,7 +396,7 @@ def test_the_pair_filter_is_never_sent_whole(spark, docs, monkeypatch):
     assert language_model.score_documents(docs).count() == docs.count()
 
 
-def test_pairs_seen_once_in_training_count(spark):
+def test_grams_seen_once_in_training_count(spark):
     # made-up texts: no word occurs twice in training, and each held-out text repeats a training text
     held_out = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
     learned = [i for i in range(200) if i not in held_out]
@@ -362,5 +404,5 @@ def test_pairs_seen_once_in_training_count(spark):
     text |= {i: text[j] for i, j in zip(held_out, learned)}
     rows = language_model.score_documents(spark.createDataFrame(list(text.items()), "doc_id long, text string")).filter("held_out").collect()
     assert len(rows) == len(held_out)
-    # 39 of the pairs follow a word seen once, so each has a share of 1
-    assert all(r.score > 39 * math.log10(language_model.PAIR_WEIGHT) + r.base_score / 20 for r in rows)
+    # 39 of the triples follow a pair seen once, so each gets the weight of one sighting
+    assert all(r.score > 39 * math.log10(1 / (1 + language_model.TRIPLE_PRIOR)) + r.base_score / 20 for r in rows)
