@@ -35,7 +35,7 @@ HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 7, 2
 # a context seen this often counts as much as the shorter one, after one word and after two
 PAIR_PRIOR, TRIPLE_PRIOR = 400, 20
 BITS_PER_ENTRY, PROBES = 10, 4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 
 def _mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -60,17 +60,18 @@ class _Tokens:
         self.codes = np.insert(coded.indices.to_numpy(), ends, len(self.words) - 1).astype(np.int64)
         self.bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
 
-    def grams(self) -> np.ndarray:
-        """A hash for each token with the one before it, then for each with the two before it.
+    def grams(self) -> Iterator[np.ndarray]:
+        """A hash for each token with the one before it, then one for each with the two before it.
 
         A text begins after END, so no gram reaches into the text before.
         """
         hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in self.words), np.uint64, len(self.words))
         before = np.concatenate([[len(self.words) - 1], self.codes[:-1]])
         pairs = _mix(_mix(hashes, 1)[before] + hashes[self.codes], 2)
+        yield pairs
         context = np.concatenate([pairs[:1], pairs[:-1]])
         context[self.bounds[:-1]] = 0
-        return np.concatenate([pairs, _mix(_mix(context, 1) + hashes[self.codes], 2)])
+        yield _mix(_mix(context, 1) + hashes[self.codes], 2)
 
 
 def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
@@ -105,7 +106,8 @@ def _grams(table: pa.Table) -> list[np.ndarray]:
 def _block_terms(parts: int):
     """The distinct words and grams of a block with their counts in its training texts.
 
-    Words have a row each; grams have one for each part of the filter.
+    Words have a row each; grams have one for each part of the filter, which
+    has ``parts`` parts for pairs and then as many for triples.
     """
 
     def counted(table: pa.Table) -> pa.Table:
@@ -116,17 +118,20 @@ def _block_terms(parts: int):
         n_words = np.bincount(tokens.codes[training], minlength=len(tokens.words))
         words = [block(len(n_words)), pa.array(tokens.words, pa.string()), pa.array(n_words, pa.int64())]
 
-        grams, which = np.unique(tokens.grams(), return_inverse=True)
-        n_grams = np.bincount(which[np.tile(training, 2)], minlength=len(grams)).astype(np.int32)
-        # a hash times the number of parts is the part and 32 bits of a place in it, so sorted grams lie part by part;
-        # those bits tell grams apart far better than the filter does
-        halves = grams >> np.uint64(32), grams & np.uint64(0xFFFFFFFF)
-        places = halves[0] * np.uint64(parts) + (halves[1] * np.uint64(parts) >> np.uint64(32))
-        part, starts = np.unique(places >> np.uint64(32), return_index=True)
-        bounds = np.append(starts, len(grams))
-        cells = [*_steps(places.astype(np.uint32), bounds), _cut(n_grams, bounds)]
-        rows = pa.table([block(len(part)), pa.array(part.astype(np.int32)), *cells], ["block", "part", "low", "high", "counts"])
-        return pa.concat_tables([pa.table(words, ["block", "word", "n"]), rows], promote_options="default")
+        tables = [pa.table(words, ["block", "word", "n"])]
+        for order, hashes in enumerate(tokens.grams()):  # one after the other, to halve the memory
+            grams, which = np.unique(hashes, return_inverse=True)
+            n_grams = np.bincount(which[training], minlength=len(grams)).astype(np.int32)
+            # a hash times the number of parts is the part and 32 bits of a place in it, so sorted grams lie part by
+            # part; those bits tell grams apart far better than the filter does
+            halves = grams >> np.uint64(32), grams & np.uint64(0xFFFFFFFF)
+            places = halves[0] * np.uint64(parts) + (halves[1] * np.uint64(parts) >> np.uint64(32))
+            part, starts = np.unique(places >> np.uint64(32), return_index=True)
+            bounds = np.append(starts, len(grams))
+            cells = [*_steps(places.astype(np.uint32), bounds), _cut(n_grams, bounds)]
+            part = pa.array(part.astype(np.int32) + order * parts)
+            tables.append(pa.table([block(len(part)), part, *cells], ["block", "part", "low", "high", "counts"]))
+        return pa.concat_tables(tables, promote_options="default")
 
     return counted
 
@@ -214,9 +219,13 @@ def score_documents(docs: DataFrame, bits_per_entry: int = BITS_PER_ENTRY) -> Da
         before = np.concatenate([counts[-1:], counts[:-1]])
         before[tokens.bounds[:-1]] = counts[tokens.bounds[1] - 1]  # a text begins after an end
         held = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.int8)  # in the order of the sorted grams
-        levels = held[np.unique(tokens.grams(), return_inverse=True)[1]]
-        # the middle of the range that the count lies in
-        pairs, triples = np.split(np.where(levels > 0, 1.5 * 2.0 ** (levels - 1.0) - 0.5, 0.0), 2)
+        held = np.where(held > 0, 1.5 * 2.0 ** (held - 1.0) - 0.5, 0.0)  # the middle of the range that the count lies in
+        found, start = [], 0
+        for hashes in tokens.grams():
+            grams, which = np.unique(hashes, return_inverse=True)
+            found.append(held[start:][which])
+            start += len(grams)
+        pairs, triples = found
         pairs = np.minimum(pairs, np.minimum(counts, before))
         context = np.concatenate([pairs[-1:], pairs[:-1]])
         context[tokens.bounds[:-1]] = before[tokens.bounds[:-1]]
