@@ -35,7 +35,8 @@ HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 7, 2
 # a context seen this often counts as much as the shorter one, after one word and after two
 PAIR_PRIOR, TRIPLE_PRIOR = 400, 20
 BITS_PER_ENTRY, PROBES = 10, 4
-BLOCK_BYTES = 12 << 20
+# text of a block of documents, and text whose grams a part of the filter may hold
+BLOCK_BYTES, PART_BYTES = 4 << 20, 16 << 20
 
 
 def _mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -191,10 +192,10 @@ def score_documents(docs: DataFrame, bits_per_entry: int = BITS_PER_ENTRY) -> Da
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), held_out(F.col("doc_id")).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+    blocks, parts = (max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // n)) for n in (BLOCK_BYTES, PART_BYTES))
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     schema = "block int, word string, n bigint, part int, low binary, high binary, counts binary"
-    terms = materialize(blocked.groupBy("block").applyInArrow(_block_terms(blocks), schema))
+    terms = materialize(blocked.groupBy("block").applyInArrow(_block_terms(parts), schema))
     grams = terms.filter("part is not null").select("block", "part", "low", "high", "counts")
     gram_filter = materialize(grams.drop("block").groupBy("part").applyInArrow(_filter_part(bits_per_entry), "part int, bits binary"))
     asked = grams.drop("counts").groupBy("part").cogroup(gram_filter.groupBy("part"))
