@@ -197,17 +197,21 @@ def score_documents(docs: DataFrame, bits_per_entry: int = BITS_PER_ENTRY) -> Da
     schema = "block int, word string, n bigint, part int, low binary, high binary, counts binary"
     terms = materialize(blocked.groupBy("block").applyInArrow(_block_terms(parts), schema))
     grams = terms.filter("part is not null").select("block", "part", "low", "high", "counts")
-    gram_filter = materialize(grams.drop("block").groupBy("part").applyInArrow(_filter_part(bits_per_entry), "part int, bits binary"))
-    asked = grams.drop("counts").groupBy("part").cogroup(gram_filter.groupBy("part"))
-    levels = materialize(asked.applyInArrow(_gram_levels, "block int, part int, levels binary"))
+    levels = []
+    for triples in (False, True):  # one after the other, to halve the room that their shuffles take
+        some = grams.filter((F.col("part") >= parts) == triples)
+        gram_filter = materialize(some.drop("block").groupBy("part").applyInArrow(_filter_part(bits_per_entry), "part int, bits binary"))
+        asked = some.drop("counts").groupBy("part").cogroup(gram_filter.groupBy("part"))
+        levels.append(materialize(asked.applyInArrow(_gram_levels, "block int, part int, levels binary")))
+        discard(gram_filter)
 
     words = terms.filter("word is not null").select("block", "word", "n")
     totals = materialize(words.groupBy("word").agg(F.sum("n").alias("total")))
     # N and V, from the words' totals
     n_all, n_distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
     known = materialize(words.join(totals, "word").select("block", "word", "total"))
-    discard(terms, gram_filter, totals)
-    learned = known.unionByName(levels, allowMissingColumns=True)
+    discard(terms, totals)
+    learned = known.unionByName(levels[0].union(levels[1]), allowMissingColumns=True)
 
     def scored(table: pa.Table, model: pa.Table) -> pa.Table:
         table = table.combine_chunks()
