@@ -8,6 +8,8 @@ on that deadline.  Rows arrive in ``ingested_at`` order and no later than
 their deadline, so with a watermark delay of the lateness plus one minute
 plus ``clock_skew`` no counted row is ever behind the watermark; a window is
 emitted once, in append mode, when the watermark passes its deadline.
+A second watermark runs on the arrival time, and Spark follows the slower
+one, so a device whose clock runs ahead can't close the windows of others.
 Re-delivered copies share every value and are dropped by the streaming
 de-duplication on ``(sample_id, deadline)``, whose state expires with the
 same watermark.
@@ -46,9 +48,16 @@ def minute_vitals(
     rows = rows.withColumn("_wm", F.timestamp_micros(micros_between(epoch(), "deadline")))
     on_time = F.col("ingested_at") <= F.col("deadline")
     delay = f"{lateness_minutes + 1 + clock_skew_minutes} minutes"
+    # no row of this branch gets past the filter; it only holds the watermark back to the time of arrival
+    arrivals = (
+        feed.select(F.timestamp_micros(micros_between(epoch(), "ingested_at")).alias("_wm"))
+        .withWatermark("_wm", f"{clock_skew_minutes} minutes")
+        .filter(F.col("_wm") < F.timestamp_micros(F.lit(-(2**55))))
+    )
     windows = (
         rows.filter(on_time)
         .withWatermark("_wm", delay)
+        .unionByName(arrivals, allowMissingColumns=True)
         .dropDuplicates(["sample_id", "_wm"])
         .groupBy(KEY, "window_start", "_wm")
         .agg(
