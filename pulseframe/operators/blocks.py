@@ -21,6 +21,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# rows that one task sorts and ranks at a time; each needs about 1 kB of its memory
+ROWS_PER_TASK = 250_000
+
+
+def deal_blocks(df: DataFrame, keys: Sequence[str], block: str, rows: int) -> DataFrame:
+    """Shuffle ``df`` by ``(keys, block)`` into tasks of bounded size.
+
+    ``rows`` is about the number of rows of ``df``.  The number of tasks grows with
+    it, as a fixed one would leave each task with ever more rows to hold.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys, block)
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -97,19 +110,23 @@ def next_match(
 
 
 def spread_to_blocks(
-    df: DataFrame, keys: Sequence[str], block: str, per_key: DataFrame
+    df: DataFrame, keys: Sequence[str], block: str, per_key: DataFrame, rows: int | None = None
 ) -> DataFrame:
     """Join a table with one row per ``keys`` onto block-grouped rows.
 
     The per-key table is first joined to the distinct ``(keys, block)`` pairs
     of ``df`` (a small table), so the join with the rows themselves is on
     ``(keys, block)``: a recording holding many blocks is spread over many
-    tasks instead of landing in one.
+    tasks instead of landing in one.  With ``rows``, the size of ``df``, those
+    tasks are of bounded size (see :func:`deal_blocks`).
     """
     keys = list(keys)
     part = [*keys, block]
     pairs = df.select(*part).distinct()
     spread = pairs.join(per_key, keys)
+    if rows is not None:
+        # both sides, or the join would deal the rows anew by the partitions of the small one
+        df, spread = (deal_blocks(side, keys, block, rows) for side in (df, spread))
     return df.join(spread, part)
 
 

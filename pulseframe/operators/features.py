@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseframe.config import DEFAULT, WorkloadConfig
-from pulseframe.operators.blocks import running_total, spread_to_blocks
+from pulseframe.operators.blocks import deal_blocks, running_total, spread_to_blocks
 
 KEY = "recording_id"
 
@@ -45,7 +45,7 @@ def kept_blocks(kept: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
         .withColumn("kblock", F.col("kblock") + 1)
         .withColumn("halo", F.lit(True))
     )
-    return own.unionByName(tail).repartition(KEY, "kblock")
+    return deal_blocks(own.unionByName(tail), [KEY], "kblock", kept.count())
 
 
 def _trailing(w: int) -> Window:
@@ -196,7 +196,7 @@ def feature_table(kept: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
 def finish_features(feats: DataFrame, cfg: WorkloadConfig = DEFAULT) -> DataFrame:
     """Add the recording-wide values (z-scores, scaled values, levels) to sample features."""
     agg = recording_aggregates(feats)
-    wide = spread_to_blocks(feats, [KEY], "kblock", agg)
+    wide = spread_to_blocks(feats, [KEY], "kblock", agg, feats.count())
     out = {}
     for c, z in ZSCORE_COLUMNS.items():
         # the deviation of a constant signal may come out as a rounding error instead of zero

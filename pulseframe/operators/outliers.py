@@ -80,7 +80,7 @@ def wide_fences(fences: DataFrame) -> DataFrame:
 
 def flag_outliers(valid: DataFrame, fences: DataFrame) -> DataFrame:
     """Add ``spo2_outlier`` and ``pulse_outlier``: strictly outside the fences."""
-    with_f = spread_to_blocks(valid, [KEY], "tblock", wide_fences(fences))
+    with_f = spread_to_blocks(valid, [KEY], "tblock", wide_fences(fences), valid.count())
     for s, name in (("spo2", "spo2_outlier"), ("pulse_rate", "pulse_outlier")):
         v = F.col(s)
         with_f = with_f.withColumn(name, (v < F.col(f"{s}_lower")) | (v > F.col(f"{s}_upper")))
