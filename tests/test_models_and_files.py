@@ -27,7 +27,7 @@ from pulseframe.sources import files, landing, versions
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
-SMALL_BLOCKS = WorkloadConfig(block_rows=64, time_block_s=600)
+SMALL_BLOCKS = WorkloadConfig(block_rows=64, time_block_s=600, whole_rows=300)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -121,15 +121,15 @@ def lowess_direct(y: np.ndarray, frac: float = 0.05, rounds: int = 3) -> np.ndar
     return fit
 
 
-@pytest.mark.parametrize("block", [8, 64])
-def test_lowess_from_moments_matches_direct_sums(spark, block):
+@pytest.mark.parametrize(("block", "whole"), [(8, 0), (64, 0), (64, 50_000)])
+def test_lowess_from_moments_matches_direct_sums(spark, block, whole):
     # windows of many blocks; steps, noise, spikes and a stretch that a line fits exactly
     draw = np.random.default_rng(3)
     series = {1: np.round(96 + np.sin(np.arange(2500) / 300) + draw.normal(0, 0.4, 2500), 1), 2: np.r_[np.full(900, 97.0), draw.integers(80, 99, 700)], 3: np.arange(70) * 0.5, 4: np.array([95.0, 96, 97])}
     series[1][::97] = 80.0
     rows = [(r, r * 10_000 + i, i + 1, float(v), len(y)) for r, y in series.items() for i, v in enumerate(y)]
     points = spark.createDataFrame(rows, "recording_id long, sample_id long, rn int, spo2 double, n long").repartition(5)
-    got = lowess_smooth(points, block=block).toPandas().sort_values("sample_id")
+    got = lowess_smooth(points, WorkloadConfig(whole_rows=whole), block=block).toPandas().sort_values("sample_id")
     assert len(got) == len(rows)
     for r, y in series.items():
         np.testing.assert_allclose(got.loc[got.recording_id == r, "spo2_smooth"], lowess_direct(y), rtol=1e-8)
