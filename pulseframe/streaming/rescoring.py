@@ -3,15 +3,18 @@
 Quartiles, warm-up values and z-scores need the whole recording, so a
 recording cannot be scored row by row.  Each micro-batch is stored, the
 recordings it touches are found, and only those recordings are scored again
-from everything stored for them; their rows in the result table are
-replaced with dynamic partition overwrite.
+from everything stored for them.
 
-Every write of batch ``b`` goes to a folder named for ``b`` and replaces it,
+Every write of batch ``b`` goes to folders named for ``b`` and replaces them,
 so a batch replayed after a failure rewrites the same files instead of
-adding rows.  The stored feed is partitioned by recording, and the touched
-recordings select their partitions by dynamic partition pruning.  The set
-of touched recordings grows with the batch, so it is not forced into a
-broadcast; adaptive execution broadcasts it when the measured size is small.
+adding rows.  The number of files does not follow the number of recordings:
+
+    <store>/feed/batch_id=<b>/part=<p>/   samples; a recording's are all in one part
+    <result>/rows/batch_id=<b>/           result rows of the recordings that the batch touched
+    <result>/scored/batch_id=<b>/         the ids of these recordings
+
+A batch reads only the parts that hold its recordings.  The current rows of
+a recording are those of the last batch that scored it.
 """
 
 from __future__ import annotations
@@ -21,9 +24,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.plans.materialize import materialize
+from pulseframe.plans.materialize import discard, materialize
 
 KEY = "recording_id"
+# folders that the samples of a batch are split into, by recording
+PARTS = 32
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -33,16 +38,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def _overwrite_recordings(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(KEY).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 class RecordingRescorer:
     """``foreachBatch`` handler that re-scores the recordings a batch touches.
 
@@ -70,27 +65,41 @@ class RecordingRescorer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch_dir = f"{self.store_dir}/feed/batch_id={batch_id}"
-        batch.write.mode("overwrite").partitionBy(KEY).parquet(batch_dir)
-        touched = spark.read.parquet(batch_dir).select(KEY).distinct()
-        if touched.isEmpty():
+        samples = batch.withColumn(KEY, F.col(KEY).cast("long")).withColumn("part", F.pmod(F.hash(KEY), F.lit(PARTS)))
+        samples.write.mode("overwrite").partitionBy("part").parquet(batch_dir)
+        touched = materialize(spark.read.schema(f"{KEY} long, part int").parquet(batch_dir).distinct())
+        parts = [r.part for r in touched.select("part").distinct().collect()]
+        if not parts:
             return
-        # Selecting the touched recordings prunes the stored partitions; cutting
-        # lineage here keeps that pruning out of every join of the scoring plan.
-        rows = materialize(
-            self.stored(spark)
-            .join(touched, KEY, "left_semi")
-            .withColumn(KEY, F.col(KEY).cast("long"))
-        )
-        result = self.score(rows)
+        touched = touched.select(KEY)
+        rows = self.stored(spark).filter(F.col("part").isin(parts)).drop("part")
+        rows = materialize(rows.join(touched, KEY, "left_semi"))
+        result = materialize(self.score(rows))
         if self.on_change is not None:
-            before = None
-            if _exists(spark, self.result_dir):
-                before = spark.read.parquet(self.result_dir).join(touched, KEY, "left_semi")
-            self.on_change(result, before, batch_id)
-        _overwrite_recordings(result, self.result_dir)
+            before = self._current(spark, batch_id)
+            self.on_change(result, before and before.join(touched, KEY, "left_semi"), batch_id)
+        result.write.mode("overwrite").parquet(f"{self.result_dir}/rows/batch_id={batch_id}")
+        touched.write.mode("overwrite").parquet(f"{self.result_dir}/scored/batch_id={batch_id}")
+        discard(rows, result)
+
+    def _current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        """The current result rows, or those before a batch; none if nothing was scored by then."""
+        if not _exists(spark, f"{self.result_dir}/scored"):
+            return None
+        # with a given schema, a first write that was cut off reads as no rows
+        scored = spark.read.schema(f"{KEY} long, batch_id int").parquet(f"{self.result_dir}/scored")
+        if before_batch is not None:
+            scored = scored.filter(F.col("batch_id") < before_batch)
+        if scored.isEmpty():
+            return None
+        last = scored.groupBy(KEY).agg(F.max("batch_id").alias("batch_id"))
+        return spark.read.parquet(f"{self.result_dir}/rows").join(last, [KEY, "batch_id"], "left_semi").drop("batch_id")
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.result_dir)
+        rows = self._current(spark)
+        if rows is None:
+            raise FileNotFoundError(f"no scored recordings in {self.result_dir}")
+        return rows
 
 
 def start_rescoring(
