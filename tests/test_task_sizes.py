@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pulseframe.operators import blocks
+from pulseframe.config import WorkloadConfig
+from pulseframe.operators import blocks, clustering
+from pulseframe.plans.materialize import materialize
 from pulseframe.plans.workload import Workload
 
 
@@ -24,3 +26,22 @@ def test_tasks_stay_small_as_the_table_grows(spark, monkeypatch):
     for step in (w.unranked, w.flagged):
         assert step.count() == 30_000
         assert largest_task(step) < 2_000
+
+
+def test_only_long_recordings_are_clustered_round_by_round(spark, monkeypatch):
+    # made-up scaled features of a recording of 200 samples and one of 400
+    value = [F.abs(F.hash("id", F.lit(f)) % 1000) / 1000 for f in clustering.FEATURES]
+    first = F.col("id") % 3 == 0
+    rows = spark.range(600).select(
+        first.cast("long").alias("recording_id"), F.col("id").alias("sample_id"), F.lit(0).alias("kblock"),
+        F.when(first, 200).otherwise(400).alias("n"), *[v.alias(f) for v, f in zip(value, clustering.FEATURES)],
+    )
+    staged = []
+    monkeypatch.setattr(clustering, "materialize", lambda df: staged.append(df) or materialize(df))
+    found = {}
+    for whole in (500, 300):
+        clusters = clustering.recording_state_clusters(rows, WorkloadConfig(whole_rows=whole))
+        found[whole] = {r.sample_id: r.cluster for r in clusters.collect()}
+        assert whole < 400 or len(staged) <= 2
+    assert found[500] == found[300]
+    assert len(found[500]) == 600 and set(found[500].values()) == {0, 1, 2}
