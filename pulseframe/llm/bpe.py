@@ -30,9 +30,10 @@ from pulseframe.llm.text import whole_text
 
 # the split pattern that belongs to the rank files
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# encoded pieces and pairs of tokens that a worker keeps for reuse; they only save time
-KEPT_PIECES = 1_000_000
-KEPT_ANSWERS = 500_000
+# encoded pieces and pairs of tokens that a worker keeps for reuse; they only save time, and
+# idle workers hold on to them while other steps need the memory
+KEPT_PIECES = 200_000
+KEPT_ANSWERS = 200_000
 
 
 class Vocabulary:
@@ -200,6 +201,8 @@ def encode_documents(docs: DataFrame, rank_path: str, pattern: str = PATTERN, wi
             if with_ids:
                 columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][: len(columns)])
+        # what Arrow has freed goes back to the machine, as the worker may stay idle
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))

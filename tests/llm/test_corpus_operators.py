@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -206,6 +208,17 @@ def test_encoding_matches_the_library_and_decodes(docs, made):
         assert r.ids_sha256 == sha(np.array(r.ids, "<u4").tobytes())
 
 
+def test_encoder_keeps_little_memory():
+    """Workers outlive the step that encodes, so what they remember must stay small."""
+    encoder = bpe.Encoder("\n".join(f"{base64.b64encode(bytes([b])).decode()} {b}" for b in range(256)))
+    tracemalloc.start()
+    for i in range(400_000):  # made-up words, all different
+        encoder.encode(f" {i}")
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 64 << 20
+
+
 def test_prefix_tokens_survive_appends_and_edits():
     vocabulary = bpe.Encoder(bpe.read_rank_file(tokenizer_file(RANKS))).vocabulary
     whole = lambda data: bpe.PrefixTokens(vocabulary, data).ids()
