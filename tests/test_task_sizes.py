@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.config import WorkloadConfig
-from pulseframe.operators import blocks, clustering
+from pulseframe.operators import blocks, clustering, stats
 from pulseframe.plans.materialize import materialize
 from pulseframe.plans.workload import Workload
 
@@ -45,3 +46,24 @@ def test_only_long_recordings_are_clustered_round_by_round(spark, monkeypatch):
         assert whole < 400 or len(staged) <= 2
     assert found[500] == found[300]
     assert len(found[500]) == 600 and set(found[500].values()) == {0, 1, 2}
+
+
+def test_only_long_recordings_are_dealt_out_to_be_summarised(spark, monkeypatch):
+    # made-up features of a recording of 200 samples and one of 400, some of them missing
+    first = F.col("id") % 3 == 0
+    value = {f: F.when(F.col("id") % 5 > 0, F.hash("id", F.lit(f)) % 1000 / 7) for f in stats.SUMMARY_FEATURES}
+    rows = spark.range(600).select(
+        first.cast("long").alias("recording_id"), F.lit(0).alias("kblock"), F.when(first, 200).otherwise(400).alias("n"),
+        *[v.alias(f) for f, v in value.items()],
+    )
+    ranked, rank = [], stats.exact_percentiles
+    monkeypatch.setattr(stats, "exact_percentiles", lambda values, *rest: ranked.append(values.count()) or rank(values, *rest))
+    found = {}
+    for whole in (500, 300, 100):
+        summary = stats.summary_statistics(rows, WorkloadConfig(whole_rows=whole)).collect()
+        found[whole] = {(r.recording_id, r.feature): list(r)[2:] for r in summary}
+    assert ranked == [320 * len(value), 480 * len(value)]
+    assert len(found[500]) == 2 * len(value)
+    for key, numbers in found[500].items():
+        assert found[300][key] == pytest.approx(numbers)
+        assert found[100][key] == pytest.approx(numbers)
