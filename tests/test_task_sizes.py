@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pulseframe.config import WorkloadConfig
-from pulseframe.operators import blocks, clustering, stats
+from pulseframe.operators import blocks, clustering, smoothing, stats
 from pulseframe.plans.materialize import materialize
 from pulseframe.plans.workload import Workload
 
@@ -67,3 +69,13 @@ def test_only_long_recordings_are_dealt_out_to_be_summarised(spark, monkeypatch)
     for key, numbers in found[500].items():
         assert found[300][key] == pytest.approx(numbers)
         assert found[100][key] == pytest.approx(numbers)
+
+
+def test_inner_blocks_are_smoothed_without_a_weight_for_each_pair(monkeypatch):
+    size, n, block = 64, 100_000, 700
+    parts = [(1, n, block, level, run, np.ones(2 * size if level < 0 else 25)) for level, run in smoothing._parts(n, block, 0.05, size)]
+    table = pa.table(dict(zip(["recording_id", "n", "block", "level", "run", "sums"], map(list, zip(*parts)))))
+    weighed, tricube = [], smoothing._tricube
+    monkeypatch.setattr(smoothing, "_tricube", lambda u: weighed.append(u.size) or tricube(u))
+    smoothing._fit(table, 0.05, size)
+    assert 0 < sum(weighed) <= 5 * 2 * size
