@@ -79,3 +79,18 @@ def test_inner_blocks_are_smoothed_without_a_weight_for_each_pair(monkeypatch):
     monkeypatch.setattr(smoothing, "_tricube", lambda u: weighed.append(u.size) or tricube(u))
     smoothing._fit(table, 0.05, size)
     assert 0 < sum(weighed) <= 5 * 2 * size
+
+
+def test_long_recordings_are_clustered_in_few_passes(spark, monkeypatch):
+    # made-up scaled features of two long recordings, without clear groups, so that the centres move for many rounds
+    draw = np.random.default_rng(5).random((6000, 4))
+    rows = [(i % 2, i, 0, 3000, *map(float, p)) for i, p in enumerate(draw)]
+    rows = materialize(spark.createDataFrame(rows, "recording_id long, sample_id long, kblock int, n int, " + ", ".join(f"{f} double" for f in clustering.FEATURES)))
+    staged = []
+    monkeypatch.setattr(clustering, "materialize", lambda df: staged.append(df) or materialize(df))
+    found = clustering.recording_state_clusters(rows, WorkloadConfig(whole_rows=1000, block_rows=600)).collect()
+    assert len(staged) == 2
+    found = {r.sample_id: r.cluster for r in found}
+    for key in (0, 1):
+        want = clustering.fit_whole(draw[key::2], 3, 1000)
+        assert [found[i] for i in range(key, 6000, 2)] == want.tolist()
