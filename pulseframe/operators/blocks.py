gaze_by_workload_level: compute gaze steps and workload levels once

Symptom: the job worked out the steps between gaze frames and the level of each sample again for every part of the plan that used them.
Evidence: on 403,849 samples and 145,420 frames the plans held 68 exchanges and 15 sort-merge joins; 7.91 million rows were read and 97 MB of shuffled data.
Fix: steps and levels are staged once, and the table that carries levels across time blocks also tells where a recording's samples end, so frames need no join of their own for that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1858 -> 1990 s, shuffle 8.64 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 5.44 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 713 -> 713 MB; at 6 GB of input CPU 15005 -> 11648 s, shuffle 38.02 -> 34.98 GB, spill 1.36 -> 0.00 GB, read 29.12 -> 32.03 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 2022 -> 1476 MB; with hot keys, at 1 GB of input CPU 3502 -> 1658 s, shuffle 8.67 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 5.52 GB, longest task 43 -> 20 s, peak JVM execution memory of a task 713 -> 713 MB.

@@ -175,10 +175,11 @@ def latest_before(
 ) -> DataFrame:
     """Add ``value`` to ``rows``: that of the latest event of the same keys at or before ``ts``.
 
-    Both sides carry ``keys``, ``block`` and ``ts``; the two may run at any
-    rate.  Of events at the same time, the greatest by ``tie`` counts.  Inside
-    a block, rows and events are read in one order; a row before the block's
-    first event takes the last event of the nearest earlier block that has one.
+    Rows before the first event of their keys or after the last have none.  Both
+    sides carry ``keys``, ``block`` and ``ts``; the two may run at any rate.  Of
+    events at the same time, the greatest by ``tie`` counts.  Inside a block, rows
+    and events are read in one order; a row before the block's first event takes
+    the last event of the nearest earlier block that has one.
     """
     keys = list(keys)
     part = [*keys, block]
@@ -189,12 +190,15 @@ def latest_before(
     up_to = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     both = both.withColumn("_lb_here", F.last("_lb_v", ignorenulls=True).over(up_to))
     at = F.when(F.col("_lb_v").isNotNull(), F.struct("ts", *[f"_lb_{c}" for c in tie]))
-    blocks = rows.select(*part).distinct().unionByName(held.select(*part).distinct()).distinct()
-    last = held.groupBy(*part).agg(F.max_by("_lb_v", at).alias("_lb_last"))
-    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.join(last, part, "left").select(*part, F.last("_lb_last", ignorenulls=True).over(earlier).alias("_lb_carry"))
+    last = both.groupBy(*part).agg(F.max_by("_lb_v", at).alias("_lb_last"), F.max(at)["ts"].alias("_lb_ts"))
+    in_order = Window.partitionBy(*keys).orderBy(block)
+    earlier, all_blocks = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    carried = last.select(
+        *part, F.last("_lb_last", ignorenulls=True).over(earlier).alias("_lb_carry"), F.max("_lb_ts").over(all_blocks).alias("_lb_end")
+    )
     found = both.filter("_lb_row").join(carried, part)
-    return found.withColumn(value, F.coalesce("_lb_here", "_lb_carry")[value]).drop(*[c for c in found.columns if c.startswith("_lb_")])
+    latest = F.when(F.col("ts") <= F.col("_lb_end"), F.coalesce("_lb_here", "_lb_carry")[value])
+    return found.withColumn(value, latest).drop(*[c for c in found.columns if c.startswith("_lb_")])
 
 
 def with_neighbours(df: DataFrame, block: str, width_s: int, before_s: int, after_s: int = 0) -> DataFrame:
