@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pulseframe.config import WorkloadConfig
-from pulseframe.operators import gaze
+from pulseframe.operators import gaze, stats
+from pulseframe.plans import jobs
+from pulseframe.plans.materialize import materialize
+from pulseframe.plans.workload import Workload
 
 START = dt.datetime(2024, 1, 1, 8)
 
@@ -35,3 +40,22 @@ def test_gaze_at_each_level_reads_steps_and_levels_once_computed(spark):
     assert in_plan(found, "REPARTITION_BY_NUM") == 0
     got = {(r.recording_id, r.workload_level): tuple(r)[2:] for r in found.collect()}
     assert got == {(1, "Normal"): (4, 3 / 4, 1, 4.5), (1, "Elevated"): (1, 0.0, 0, 7.0), (1, "High"): (1, 0.0, 1, 8.0)}
+
+
+def test_long_recordings_are_found_without_a_shuffle(spark, monkeypatch):
+    # made up: recordings of 200 and 40 samples, copies, and samples without a recording, a time or a value
+    rows = [(1000 * r + i, r, at(10 * i), 95.0 + i % 4, 70.0 + i * i % 9) for r, n in ((1, 200), (2, 40)) for i in range(n)]
+    rows += [*rows[:30], (1, None, at(0), 95.0, 70.0), (2, 1, None, 95.0, 70.0), (3, 2, at(0), None, 70.0), (4, 3, at(0), float("nan"), 70.0)]
+    samples = spark.createDataFrame(rows, "sample_id long, recording_id long, ts timestamp_ntz, spo2 double, pulse_rate double")
+    staged, found = [], {}
+    monkeypatch.setattr(stats, "materialize", lambda df: staged.append(df) or materialize(df))
+    for whole in (500, 100):
+        w = Workload(samples, WorkloadConfig(whole_rows=whole))
+        monkeypatch.setattr(jobs, "workload", lambda spark, folder, w=w: w)
+        found[whole] = {(r.recording_id, r.feature): list(r)[2:] for r in jobs.summary_statistics(spark, "").collect()}
+    assert staged and all(in_plan(df, "Exchange hashpartitioning") == 0 for df in staged)
+    assert {key: numbers[0] for key, numbers in found[500].items()} == {(r, f): n for r, n in ((1, 200), (2, 40)) for f in stats.SUMMARY_FEATURES} | {
+        (2, f): 0 for f in ("pulse_rate_mean_60", "cognitive_load_index")
+    }
+    for key, numbers in found[500].items():
+        assert found[100][key] == pytest.approx(numbers)
